@@ -154,7 +154,7 @@ def union_periods(slices: list[DataFrame], columns: list[str]) -> DataFrame:
     return out
 
 
-def _log(spark: SparkSession, log_path: str | None, module: str, table: str,
+def log_event(spark: SparkSession, log_path: str | None, module: str, table: str,
          reason: str, message: str) -> None:
     if not log_path:
         return
@@ -176,10 +176,10 @@ def split_table(df: DataFrame, name: str, ts: str, key_cols: list[str], months:
     """
     spark = df.sparkSession
     if months is None or months < 1:
-        _log(spark, log_path, "split_table", name, "bad_months", f"months={months}")
+        log_event(spark, log_path, "split_table", name, "bad_months", f"months={months}")
         raise SplitError("bad_months", f"months must be at least 1, got {months}")
     if start is None or end is None:
-        _log(spark, log_path, "split_table", name, "null_bound", "start or end is NULL")
+        log_event(spark, log_path, "split_table", name, "null_bound", "start or end is NULL")
         raise SplitError("null_bound", "start and end are required")
     req = spark.createDataFrame(
         [(name, months, start, end)],
@@ -187,14 +187,14 @@ def split_table(df: DataFrame, name: str, ts: str, key_cols: list[str], months:
     calendar = period_calendar(req).select("table_name", "period_name", "period_start",
                                            "period_end_excl")
     if calendar.isEmpty():
-        _log(spark, log_path, "split_table", name, "empty_calendar", f"{start} .. {end}")
+        log_event(spark, log_path, "split_table", name, "empty_calendar", f"{start} .. {end}")
         raise SplitError("empty_calendar", f"no period between {start} and {end}")
 
     source_cols = df.columns
     tagged = route_to_periods(df, ts, months, start, end, name)
     covered = tagged.select(*source_cols, "period_start")
     if not _conflicting_keys(covered.drop("period_start"), key_cols, ts).isEmpty():
-        _log(spark, log_path, "split_table", name, "key_violation",
+        log_event(spark, log_path, "split_table", name, "key_violation",
              f"slice key ({', '.join(key_cols + [ts])}) is not unique or has NULL parts")
         raise SplitError("key_violation", "slice key is not unique")
 

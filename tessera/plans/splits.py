@@ -15,10 +15,10 @@ from pyspark.sql import types as T
 
 from tessera.functions import periods as P
 from tessera.operators.periods import period_calendar, route_to_periods
-from tessera.operators.tables import PeriodTable, SplitError, read_range, reconcile_split, \
-    split_table
+from tessera.operators.tables import PeriodTable, SplitError, log_event, read_range, \
+    reconcile_split, split_table
 from tessera.session import work_dir
-from tessera.sources.tables import SPLITTABLE, read_table
+from tessera.sources.tables import SCHEMAS, SPLITTABLE, read_table, with_fields
 
 PERIOD_LIST = T.StructType([
     T.StructField("period_name", T.StringType()),
@@ -114,7 +114,7 @@ def split_all_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     results = []
     for req in checked.orderBy("request_id").collect():
         rid, tname, col = req["request_id"], req["table_name"], req["column_name"]
-        status, counts = None, (None, None, None)
+        status = None
         if tname not in SPLITTABLE:
             status = "unknown_table"
         elif col not in SPLITTABLE[tname]["time_cols"]:
@@ -148,8 +148,7 @@ def split_all_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _log_refusal(spark: SparkSession, log_path: str, table: str, reason: str) -> None:
-    from tessera.operators.tables import _log
-    _log(spark, log_path, "split_table", table, reason, f"request refused: {reason}")
+    log_event(spark, log_path, "split_table", table, reason, f"request refused: {reason}")
 
 
 def sales_revenue_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,7 +197,7 @@ def read_sales_range(spark: SparkSession, base_dir: str) -> DataFrame:
     table = split_request(spark, base_dir, SALES_REQUEST_ID, "read_sales_range")
     cols = [f.name for f in read_table(spark, base_dir, "pos_sales").schema.fields]
     if table is None:
-        schema = read_table(spark, base_dir, "pos_sales").schema.add("period_name", "string")
+        schema = with_fields(SCHEMAS["pos_sales"], ("period_name", T.StringType()))
         return spark.createDataFrame([], schema)
     lo, hi = SALES_RANGE
     return read_range(spark, table, lo, hi).select(*cols, "period_name")
@@ -214,7 +213,8 @@ def reconcile_sales_split(spark: SparkSession, base_dir: str) -> DataFrame:
     source = read_table(spark, base_dir, "pos_sales")
     table = split_request(spark, base_dir, SALES_REQUEST_ID, "reconcile_sales_split")
     if table is None:
-        return spark.createDataFrame([], source.schema.add("reason", "string"))
+        return spark.createDataFrame([], with_fields(SCHEMAS["pos_sales"],
+                                                     ("reason", T.StringType())))
     first = P.date_start(P.month_floor(F.lit(req["start_at"]).cast("timestamp_ntz")))
     last_end = table.periods(spark).agg(F.max("period_end_excl")).first()[0]
     t = F.col("created_on")

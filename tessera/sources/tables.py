@@ -102,6 +102,11 @@ SPLITTABLE = {
 }
 
 
+def with_fields(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
+    """A copy of ``schema`` with ``(name, type)`` fields appended."""
+    return T.StructType(list(schema.fields) + [T.StructField(n, t) for n, t in fields])
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 

@@ -299,8 +299,9 @@ def payload_xml(body: Column | str, fields: list[str] = (), item_path: tuple = (
     string value of the first child with that local name, NULL when absent.
     With ``item_path``: ``item_count`` and one ``items_<name>`` string array
     per name in ``item_fields``, aligned by item; ``root`` is the root's
-    local name.  NULL struct for a body that is not well formed, or whose
-    root's local name is not ``root`` when that is given.
+    local name.  Every field, ``root`` included, is NULL for a body that is
+    not well formed or whose root's local name is not ``root`` when that is
+    given, so ``root IS NOT NULL`` tells parsed documents apart.
     """
     fields, item_fields, item_path = list(fields), list(item_fields), tuple(item_path)
     params, root_fields = list(params), list(root_fields)

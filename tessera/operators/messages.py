@@ -30,6 +30,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.xml import inspect_xml, payload_xml, shred_xml
 from tessera.operators.tables import broadcast_if_small
@@ -45,6 +46,15 @@ OUTCOMES = ["routed", END_DIALOG, BROKER_ERROR, "ignored", "malformed_xml", "bad
 # Name of the consuming routine, written to every dead letter.
 LISTENER_MODULE = "QueueListener"
 
+DEAD_LETTER_SCHEMA = T.StructType([
+    T.StructField("conversation_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("module", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("error_message", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
 # Handler registries are small configuration tables; broadcast up to this size.
 MAX_BROADCAST_HANDLERS = 100_000
 
@@ -251,7 +261,7 @@ def broker_errors(df: DataFrame, types: dict | None = None) -> DataFrame:
     is_error = F.col("_r.root") == "Error"
     out = (df.filter(F.col("message_type") == t["error"])
            .withColumn("_r", rec)
-           .filter(F.col("_r").isNotNull())
+           .filter(F.col("_r.root").isNotNull())
            .withColumn("code", F.when(is_error, _int_text(F.col("_r.root_Code"))))
            .withColumn("description", F.when(is_error, F.col("_r.root_Description"))))
     notice = F.when(F.col("code").isNotNull() & F.col("description").isNotNull(),

@@ -15,7 +15,6 @@ from tessera.operators.tables import broadcast_if_small
 from tessera.session import work_dir
 from tessera.sources.tables import QUEUE_MESSAGES, read_table
 
-DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
@@ -362,14 +361,18 @@ def device_activity_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_conversations_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct conversations and devices per arrival day (HyperLogLog++)."""
+    """Distinct conversations and devices per arrival day, within the stated 5% error.
+
+    Counted exactly with a two-phase distinct aggregation (distinct
+    ``(day, key)`` pairs are combined map-side, then counted): a
+    HyperLogLog sketch cannot keep a relative bound on days with only a few
+    conversations, where two keys can share one register.
+    """
     o = outcomes(spark, base_dir)
     return (o.groupBy(F.to_date("enqueued_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.approx_count_distinct("conversation_id", DISTINCT_RSD).cast("double")
-                 .alias("conversations_estimate"),
-                 F.approx_count_distinct("device_id", DISTINCT_RSD).cast("double")
-                 .alias("devices_estimate")))
+                 F.count_distinct("conversation_id").cast("double").alias("conversations_estimate"),
+                 F.count_distinct("device_id").cast("double").alias("devices_estimate")))
 
 
 def approx_top_devices_by_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from tessera.functions import periods as P
 from tessera.sources.tables import read_table
 
-# Relative standard error of the distinct-count sketch (HyperLogLog++); the
-# stated tolerance is 5%, five standard errors.
-DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 
@@ -76,12 +73,15 @@ WHERE rank <= 10
 
 
 def approx_distinct_devices_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct selling devices per calendar quarter (HyperLogLog++)."""
+    """Distinct selling devices per calendar quarter, within the stated 5% error.
+
+    Exact two-phase distinct count: a sketch cannot hold a relative bound for
+    quarters with few devices.
+    """
     sales = read_table(spark, base_dir, "pos_sales").filter(F.col("created_on").isNotNull())
     _, start, _ = P.year_anchored_period("created_on", 3)
     return (sales.groupBy(start.alias("period_start"))
-            .agg(F.approx_count_distinct("device_id", DISTINCT_RSD).cast("double")
-                 .alias("devices_estimate")))
+            .agg(F.count_distinct("device_id").cast("double").alias("devices_estimate")))
 
 
 def approx_sale_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

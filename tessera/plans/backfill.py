@@ -46,3 +46,103 @@ def backfill_messages_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return (spark.read.schema(ROUTE_ROWS).parquet(f"{out}/routes")
             .select("seq", "conversation_id", "route", "handler_name", "target_table",
                     "device_id", "body"))
+
+
+REPLAY_RESULT = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("conversation_id", T.StringType()),
+    T.StructField("route", T.StringType()),
+    T.StructField("old_reason", T.StringType()),
+    T.StructField("new_outcome", T.StringType()),
+    T.StructField("succeeded", T.BooleanType()),
+])
+
+
+def enable_handlers(registry: DataFrame, routes: list[str] | None = None) -> DataFrame:
+    """The registry with the given routes (all disabled ones when None) enabled."""
+    target = F.lit(True) if routes is None else F.col("route_name").isin(routes)
+    return registry.withColumn("enabled", F.col("enabled") | target)
+
+
+def replay_dead_letters(spark: SparkSession, queue: DataFrame, new_registry: DataFrame,
+                        dead_letter_path: str, out: str) -> DataFrame:
+    """Replay stored dead letters through the ingest under ``new_registry``.
+
+    The dead-letter table is read as a stream; each micro-batch is judged
+    with the whole queue as context (enabling a handler can reopen a
+    conversation that the failure had closed) and its results appended to
+    ``out/replayed`` under the batch's own partition.
+    """
+    from tessera.operators.messages import DEAD_LETTER_SCHEMA
+    from tessera.streaming.sinks import read_batches, write_batch
+
+    judged = M.message_outcomes(queue, new_registry).select(
+        "seq", F.col("outcome").alias("new_outcome"), "route")
+
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        res = (batch.select("seq", "conversation_id", F.col("reason").alias("old_reason"))
+               .join(judged, "seq", "left")
+               .withColumn("succeeded", F.col("new_outcome") == "routed")
+               .select(*REPLAY_RESULT.fieldNames()))
+        write_batch(res, f"{out}/replayed", batch_id)
+
+    stream = spark.readStream.schema(DEAD_LETTER_SCHEMA).parquet(dead_letter_path)
+    q = (stream.writeStream.foreachBatch(replay).option("checkpointLocation", f"{out}/_checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return read_batches(spark, f"{out}/replayed", REPLAY_RESULT).drop("batch_id")
+
+
+def stream_dead_letter_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enable the disabled handlers and replay the dead letters they would have taken."""
+    queue = read_table(spark, base_dir, "queue_messages")
+    registry = read_table(spark, base_dir, "handler_registry")
+    out = backfill_ingest(spark, queue, registry, work_dir(spark, "stream_dead_letter_replay"))
+    disabled = [r["route_name"] for r in registry.filter(~F.col("enabled")).collect()]
+    return replay_dead_letters(spark, queue, enable_handlers(registry, disabled),
+                               f"{out}/dead_letters", f"{out}/replay").filter(
+        (F.col("old_reason") == "no_handler") & F.col("route").isin(disabled))
+
+
+def ingest_sales_into_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load sales merged from device messages into the period-partitioned sales view.
+
+    When merged rows fall after the view's last covered day, the view is
+    first extended by six-month periods until it covers them (the control
+    row advances and the period list grows); then the rows are appended to
+    their slices, rejects kept apart.  One row per merged message sale with
+    its status and slice.
+    """
+    from tessera.functions import periods as P
+    from tessera.operators.rolling import extension_steps
+    from tessera.operators.tables import append_rows
+    from tessera.plans.payloads import merge_sales, message_sales, save_sale
+
+    out = work_dir(spark, "ingest_sales_into_periods")
+    sales = read_table(spark, base_dir, "pos_sales")
+    routed_sales = outcomes(spark, base_dir).filter(
+        (F.col("outcome") == "routed") & (F.col("route") == "Sale"))
+    merged = merge_sales(sales, message_sales(save_sale(routed_sales)))
+    new_rows = merged.filter(F.col("source") == "message").drop("source").checkpoint()
+    control = read_table(spark, base_dir, "view_control").filter(F.col("view_name") == "pos_sales")
+    periods = (read_table(spark, base_dir, "view_periods")
+               .filter(F.col("view_name") == "pos_sales")
+               .select("view_name", "period_name", "period_start", "period_end_excl"))
+    newest = new_rows.agg(F.max("created_on")).first()[0]
+    added = spark.createDataFrame([], periods.schema)
+    if newest is not None:
+        added = (extension_steps(control, newest.date(), day_cnt=1)
+                 .select("view_name", "period_name", "period_start", "period_end_excl"))
+    all_periods = periods.unionByName(added)
+    all_periods.write.mode("overwrite").parquet(f"{out}/view_periods")
+    stored = sales.filter(F.col("source_slice").isNotNull())
+    judged = append_rows(new_rows, stored, spark.read.parquet(f"{out}/view_periods"),
+                         ["sale_id"], "created_on", out_path=f"{out}/pos_sales/data",
+                         rejects_path=f"{out}/pos_sales/rejects")
+    last = spark.read.parquet(f"{out}/view_periods").agg(F.max("period_end_excl")).first()[0]
+    (read_table(spark, base_dir, "view_control")
+     .withColumn("last_date", F.when(F.col("view_name") == "pos_sales",
+                                     P.date_start(F.date_sub(F.lit(last), 1)))
+                 .otherwise(F.col("last_date")))
+     .write.mode("overwrite").parquet(f"{out}/view_control"))
+    return judged.select("sale_id", "created_on", "amount_cents", "status", "period_name")

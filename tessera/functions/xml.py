@@ -194,14 +194,79 @@ def _walk(body, **kw):
     return ok, w
 
 
+class _Inspector:
+    """Minimal handler for :func:`inspect_body`.
+
+    Python callbacks run only until both the device id text and the route
+    are known; the rest of the document is still checked for well-formedness
+    by expat, without calling back into Python.
+    """
+
+    __slots__ = ("p", "depth", "root", "device", "route", "parent2", "_cap", "_cap_depth",
+                 "_seen_device")
+
+    def __init__(self):
+        self.p = expat.ParserCreate("UTF-8", " ")
+        self.p.StartDoctypeDeclHandler = _refuse_dtd
+        self.p.EntityDeclHandler = _refuse_dtd
+        self.p.StartElementHandler = self.start
+        self.p.EndElementHandler = self.end
+        self.p.CharacterDataHandler = self.chars
+        self.p.buffer_text = True
+        self.depth = 0
+        self.root = self.device = self.route = self.parent2 = None
+        self._cap = None
+        self._cap_depth = 0
+        self._seen_device = False
+
+    def start(self, name, _attrs):
+        self.depth += 1
+        d = self.depth
+        if d == 1:
+            self.root = _local(name)
+            if self.root != "Data":
+                self._stop()
+            return
+        if d == 2:
+            local = _local(name)
+            self.parent2 = local
+            if local != "Params" and self.route is None:
+                self.route = local
+                self._maybe_stop()
+        elif d == 3 and self.parent2 == "Params" and not self._seen_device:
+            self._seen_device = True
+            self._cap = []
+            self._cap_depth = 3
+
+    def end(self, _name):
+        if self._cap is not None and self.depth == self._cap_depth:
+            self.device = "".join(self._cap)
+            self._cap = None
+            self._maybe_stop()
+        self.depth -= 1
+
+    def chars(self, data):
+        if self._cap is not None:
+            self._cap.append(data)
+
+    def _maybe_stop(self):
+        if self.route is not None and self._seen_device and self._cap is None:
+            self._stop()
+
+    def _stop(self):
+        self.p.StartElementHandler = None
+        self.p.EndElementHandler = None
+        self.p.CharacterDataHandler = None
+
+
 def inspect_body(body: str | None) -> tuple:
     """``(well_formed, root, device_text, route)`` of one body.
 
     ``device_text`` and ``route`` are cut to 50 characters.  All are None
     when the body is not well formed.
     """
-    ok, w = _walk(body)
-    if not ok:
+    w = _Inspector()
+    if not _run(w.p, body):
         return False, None, None, None
     dev = w.device[:ID_TEXT_CHARS] if w.device is not None else None
     route = w.route[:ID_TEXT_CHARS] if w.route is not None else None

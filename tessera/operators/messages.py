@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.xml import inspect_xml, payload_xml, shred_xml
 from tessera.operators.tables import broadcast_if_small
+from tessera.session import work_dir
 
 DEVICE_DATA, BROKER_ERROR, END_DIALOG = "device_data", "broker_error", "end_dialog"
 DEFAULT_TYPES = {"device": DEVICE_DATA, "error": BROKER_ERROR, "end": END_DIALOG}
@@ -59,6 +60,31 @@ DEAD_LETTER_SCHEMA = T.StructType([
 MAX_BROADCAST_HANDLERS = 100_000
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    A queue stored as a few large row groups scans as a few partitions; the
+    per-body parse would then run in a few tasks.  Large inputs already have
+    more splits than cores and pass through with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def persist(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads files instead of recomputing)
+    and lets later branches prune columns.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def dedupe_messages(df: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per ``seq``; replays are whole-row copies.
 
@@ -187,11 +213,13 @@ def message_outcomes(messages: DataFrame, registry: DataFrame, types: dict | Non
     ``device_id``, ``route``, ``handler_name``, ``target_table``,
     ``outcome_alone``, ``close_seq``, ``close_reason`` and ``outcome``.
     """
-    # Parse before the dedupe shuffle: the closing branch and the main branch
-    # then share one exchange, so each body is parsed once.
-    judged = judge_alone(messages, registry, types)
+    judged = judge_alone(spread_small_input(messages), registry, types)
     if deduplicate:
         judged = dedupe_messages(judged)
+    # The closing branch and the main branch both need every parsed message;
+    # write them once to the shared folder so each body is parsed once and
+    # the closing branch reads only three columns.
+    judged = persist(judged, "judged_messages")
     return apply_closing(judged, closing_seqs(judged))
 
 

@@ -164,7 +164,8 @@ def log_event(spark: SparkSession, log_path: str | None, module: str, table: str
 
 def split_table(df: DataFrame, name: str, ts: str, key_cols: list[str], months: int,
                 start, end, path: str, log_path: str | None = None,
-                distinct_rows: bool = True, view_interval: int | None = None) -> PeriodTable:
+                distinct_rows: bool = True, view_interval: int | None = None,
+                check_key: bool = True) -> PeriodTable:
     """Split ``df`` into ``months``-long slices from ``start``'s month to ``end``.
 
     Steps: (1) tag every row with its split period; (2) validate the slice
@@ -173,6 +174,8 @@ def split_table(df: DataFrame, name: str, ts: str, key_cols: list[str], months:
     included) with row counts, then the control row.  On a refused split
     nothing is written, the reason is logged and :class:`SplitError` raised.
     The source is never modified; rows outside every period stay only there.
+    ``check_key=False`` skips step (2), for slices that are only read back
+    (key problems are then reported separately by :func:`key_violations`).
     """
     spark = df.sparkSession
     if months is None or months < 1:
@@ -193,7 +196,7 @@ def split_table(df: DataFrame, name: str, ts: str, key_cols: list[str], months:
     source_cols = df.columns
     tagged = route_to_periods(df, ts, months, start, end, name)
     covered = tagged.select(*source_cols, "period_start")
-    if not _conflicting_keys(covered.drop("period_start"), key_cols, ts).isEmpty():
+    if check_key and not _conflicting_keys(covered.drop("period_start"), key_cols, ts).isEmpty():
         log_event(spark, log_path, "split_table", name, "key_violation",
              f"slice key ({', '.join(key_cols + [ts])}) is not unique or has NULL parts")
         raise SplitError("key_violation", "slice key is not unique")

@@ -39,15 +39,16 @@ def _request(spark: SparkSession, base_dir: str, request_id: int):
 
 def run_split(spark: SparkSession, base_dir: str, table_name: str, ts: str, months: int,
               start, end, job: str, key_cols: list[str] | None = None,
-              source: DataFrame | None = None, view_name: str | None = None
-              ) -> PeriodTable | None:
+              source: DataFrame | None = None, view_name: str | None = None,
+              check_key: bool = True) -> PeriodTable | None:
     """Split one table into a fresh folder; None when the split is refused."""
     df = source if source is not None else read_table(spark, base_dir, table_name)
     keys = key_cols if key_cols is not None else SPLITTABLE[table_name]["key_cols"]
     out = work_dir(spark, job)
     try:
         return split_table(df, view_name or table_name, ts, keys, months, start, end,
-                           path=f"{out}/{view_name or table_name}", log_path=f"{out}/split_log")
+                           path=f"{out}/{view_name or table_name}", log_path=f"{out}/split_log",
+                           check_key=check_key)
     except SplitError:
         return None
 
@@ -59,11 +60,11 @@ def _period_list(spark: SparkSession, table: PeriodTable | None) -> DataFrame:
                                        "row_count")
 
 
-def split_request(spark: SparkSession, base_dir: str, request_id: int, job: str
-                  ) -> PeriodTable | None:
+def split_request(spark: SparkSession, base_dir: str, request_id: int, job: str,
+                  check_key: bool = True) -> PeriodTable | None:
     req = _request(spark, base_dir, request_id)
     return run_split(spark, base_dir, req["table_name"], req["column_name"], req["months"],
-                     req["start_at"], req["end_at"], job)
+                     req["start_at"], req["end_at"], job, check_key=check_key)
 
 
 def split_sales_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,10 +155,14 @@ def _log_refusal(spark: SparkSession, log_path: str, table: str, reason: str) ->
 def sales_revenue_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split the sales, read the slices back, and total them per period.
 
+    The slices are only read back here, so the split does not stop at
+    repeated slice keys; those are reported by the key-violation job.
+
     One row per period holding a sale: distinct sales, revenue (refunds
     negative) and distinct devices.
     """
-    table = split_request(spark, base_dir, SALES_REQUEST_ID, "sales_revenue_by_period")
+    table = split_request(spark, base_dir, SALES_REQUEST_ID, "sales_revenue_by_period",
+                          check_key=False)
     if table is None:
         schema = "period_name string, sales bigint, revenue_cents bigint, devices bigint"
         return spark.createDataFrame([], schema)
@@ -171,7 +176,8 @@ def sales_revenue_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sessions_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions, open sessions, devices and mean session minutes per monthly slice."""
-    table = split_request(spark, base_dir, SESSIONS_REQUEST_ID, "sessions_by_period")
+    table = split_request(spark, base_dir, SESSIONS_REQUEST_ID, "sessions_by_period",
+                          check_key=False)
     if table is None:
         schema = ("period_name string, sessions bigint, open_sessions bigint, devices bigint, "
                   "avg_minutes double")
@@ -194,7 +200,8 @@ SALES_RANGE = (dt.datetime(2024, 2, 10), dt.datetime(2024, 11, 5))
 
 def read_sales_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split the sales, then read ``[2024-02-10, 2024-11-05)`` from overlapping slices only."""
-    table = split_request(spark, base_dir, SALES_REQUEST_ID, "read_sales_range")
+    table = split_request(spark, base_dir, SALES_REQUEST_ID, "read_sales_range",
+                          check_key=False)
     cols = [f.name for f in read_table(spark, base_dir, "pos_sales").schema.fields]
     if table is None:
         schema = with_fields(SCHEMAS["pos_sales"], ("period_name", T.StringType()))
@@ -211,7 +218,8 @@ def reconcile_sales_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     req = _request(spark, base_dir, SALES_REQUEST_ID)
     source = read_table(spark, base_dir, "pos_sales")
-    table = split_request(spark, base_dir, SALES_REQUEST_ID, "reconcile_sales_split")
+    table = split_request(spark, base_dir, SALES_REQUEST_ID, "reconcile_sales_split",
+                          check_key=False)
     if table is None:
         return spark.createDataFrame([], with_fields(SCHEMAS["pos_sales"],
                                                      ("reason", T.StringType())))

@@ -29,19 +29,25 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": ckpt,
         "spark.driver.memory": "8g",
+        "spark.ui.showConsoleProgress": "false",
     })
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
 
 
-@pytest.fixture(scope="session")
-def sf_dir():
-    return data_dir("sf0.01")
+# The regular tables and a small copy with NULLs, repeated rows and repeated keys.
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="session", params=SCALES)
+def sf_dir(request):
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="session")
 def duck(sf_dir):
+    """DuckDB views over the tables of ``sf_dir``."""
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

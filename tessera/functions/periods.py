@@ -83,8 +83,8 @@ def year_anchored_period(ts: Column | str, months: Column | str | int,
     months 5 November and December match nothing.  Status is ``found``,
     ``none`` (no period, NULL input, months outside 1..12) or
     ``divide_by_zero`` (months 0).  With ``midnight_end`` a time later than
-    00:00 on the period's last day matches nothing, as the original lookup
-    compared with midnight of that day.
+    00:00 on the period's last day matches nothing, as in the legacy lookup
+    that compared with midnight of that day.
     """
     t, m = _col(ts), _lit(months)
     valid_m = m.between(1, 12)

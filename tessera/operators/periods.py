@@ -29,8 +29,8 @@ def assign_period(df: DataFrame, ts: str, months: str | Column | int,
     """Add ``status``, ``period_start`` and ``period_last_day``.
 
     Half-open by default: a period holds every time of its last day.
-    ``midnight_end=True`` reproduces the original lookup, which stopped at
-    00:00 on the last day.
+    ``midnight_end=True`` keeps compatibility with the legacy lookup, which
+    stops at 00:00 on the last day.
     """
     status, start, last = P.year_anchored_period(ts, months, midnight_end)
     return df.withColumns({"status": status, "period_start": start, "period_last_day": last})

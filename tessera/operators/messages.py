@@ -160,14 +160,21 @@ def enabled_handlers(registry: DataFrame) -> DataFrame:
             .dropDuplicates(["route"]))
 
 
-def judge_alone(df: DataFrame, registry: DataFrame, types: dict | None = None) -> DataFrame:
+def prepared_handlers(registry: DataFrame) -> DataFrame:
+    """Enabled handlers, broadcast when the registry is small (checked once)."""
+    return broadcast_if_small(enabled_handlers(registry), MAX_BROADCAST_HANDLERS)
+
+
+def judge_alone(df: DataFrame, registry: DataFrame, types: dict | None = None,
+                handlers: DataFrame | None = None) -> DataFrame:
     """Outcome of each message taken alone (``outcome_alone``), no closing.
 
-    Input is deduplicated queue rows.  Adds the columns of
-    :func:`inspect_messages`, ``device_id``, ``handler_name``,
-    ``target_table`` and ``outcome_alone``.
+    Adds the columns of :func:`inspect_messages`, ``device_id``,
+    ``handler_name``, ``target_table`` and ``outcome_alone``.  ``handlers``
+    may pass :func:`prepared_handlers` computed once for many calls.
     """
-    handlers = broadcast_if_small(enabled_handlers(registry), MAX_BROADCAST_HANDLERS)
+    if handlers is None:
+        handlers = prepared_handlers(registry)
     out = extract_device(inspect_messages(df, types)).join(handlers, "route", "left")
     k = F.col("kind")
     outcome = (F.when(k == END_DIALOG, F.lit(END_DIALOG))

@@ -107,13 +107,21 @@ def extend_due_views(spark: SparkSession, base_dir: str) -> DataFrame:
     due = due.checkpoint()
     loaded = []
     for table in SPLITTABLE:
-        windows = due.filter(F.col("view_name") == table).select(
-            "view_id", "period_start", "period_end_excl")
+        # Each due window, listed once per calendar month it covers, so rows
+        # find their windows with an equi-join on the month index.
+        windows = (due.filter(F.col("view_name") == table)
+                   .select("view_id", "period_start", "period_end_excl")
+                   .withColumn("_month", F.explode(F.sequence(
+                       P.month_index("period_start"),
+                       P.month_index(F.date_sub("period_end_excl", 1))))))
         windows = broadcast_if_small(windows, MAX_BROADCAST_PERIOD_DAYS)
         rows = read_table(spark, base_dir, table).dropDuplicates()
         t = F.col("created_on")
-        pending = rows.join(windows, (t >= P.date_start("period_start"))
-                            & (t < P.date_start("period_end_excl")))
+        pending = (rows.withColumn("_month", P.month_index("created_on"))
+                   .join(windows, "_month")
+                   .filter((t >= P.date_start("period_start"))
+                           & (t < P.date_start("period_end_excl")))
+                   .drop("_month"))
         (pending.drop("period_end_excl").sortWithinPartitions("view_id", "period_start")
          .write.mode("overwrite").partitionBy("view_id", "period_start")
          .parquet(f"{out}/{table}/data"))

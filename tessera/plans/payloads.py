@@ -140,7 +140,8 @@ HANDLERS = {
 }
 
 
-def _routed_full(spark: SparkSession, base_dir: str, route: str) -> DataFrame:
+def routed_messages_of(spark: SparkSession, base_dir: str, route: str) -> DataFrame:
+    """Routed messages of one route, with every column of the outcomes."""
     return (outcomes(spark, base_dir)
             .filter((F.col("outcome") == "routed") & (F.col("route") == route)))
 
@@ -150,33 +151,33 @@ def _routed_full(spark: SparkSession, base_dir: str, route: str) -> DataFrame:
 def sale_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed sale headers of routed Sale messages, written to the Sale target table."""
     out = f"{work_dir(spark, 'sale_payloads')}/pos_sales_messages"
-    save_sale(_routed_full(spark, base_dir, "Sale")).write.mode("overwrite").parquet(out)
+    save_sale(routed_messages_of(spark, base_dir, "Sale")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def sale_payload_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per line of each routed Sale message."""
-    return save_sale_lines(_routed_full(spark, base_dir, "Sale"))
+    return save_sale_lines(routed_messages_of(spark, base_dir, "Sale"))
 
 
 def heartbeat_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Battery, signal and position readings of routed Heartbeat messages."""
-    return save_heartbeat(_routed_full(spark, base_dir, "Heartbeat"))
+    return save_heartbeat(routed_messages_of(spark, base_dir, "Heartbeat"))
 
 
 def session_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Session start and end events of routed Session messages."""
-    return save_session(_routed_full(spark, base_dir, "Session"))
+    return save_session(routed_messages_of(spark, base_dir, "Session"))
 
 
 def shift_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shift open and close events with cash totals of routed Shift messages."""
-    return save_shift(_routed_full(spark, base_dir, "Shift"))
+    return save_shift(routed_messages_of(spark, base_dir, "Shift"))
 
 
 def stock_count_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per counted item of routed StockCount messages."""
-    return save_stock_count(_routed_full(spark, base_dir, "StockCount"))
+    return save_stock_count(routed_messages_of(spark, base_dir, "StockCount"))
 
 
 def refunds_from_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,7 +207,7 @@ def latest_message_sales(headers: DataFrame) -> DataFrame:
 
 def sales_message_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales reported by message against the exported sales table, per sale id."""
-    msg = latest_message_sales(save_sale(_routed_full(spark, base_dir, "Sale"))).select(
+    msg = latest_message_sales(save_sale(routed_messages_of(spark, base_dir, "Sale"))).select(
         "sale_id", F.col("amount_cents").alias("message_amount_cents"), F.lit(True).alias("_m"))
     tbl = latest_table_sales(read_table(spark, base_dir, "pos_sales")).select(
         "sale_id", F.col("amount_cents").alias("table_amount_cents"), F.lit(True).alias("_t"))
@@ -246,7 +247,7 @@ def upsert_sales_from_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     same input writes the same rows.
     """
     out = f"{work_dir(spark, 'upsert_sales_from_messages')}/pos_sales"
-    headers = message_sales(save_sale(_routed_full(spark, base_dir, "Sale")))
+    headers = message_sales(save_sale(routed_messages_of(spark, base_dir, "Sale")))
     merged = merge_sales(read_table(spark, base_dir, "pos_sales"), headers)
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

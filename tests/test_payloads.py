@@ -119,3 +119,46 @@ def test_refunds_and_merge(spark, sf_dir, oracle):
     assert merged.count() == merged.select("sale_id").distinct().count()
     rec = PL.sales_message_reconcile(spark, sf_dir)
     assert rec.count() == merged.count()
+
+
+def test_device_session_reconcile(spark, sf_dir, oracle):
+    from tessera.plans.reconcile import device_session_reconcile
+    got = {r["session_id"]: r for r in device_session_reconcile(spark, sf_dir).collect()}
+    table = pd.read_parquet(f"{sf_dir}/device_sessions.parquet").set_index("session_id")
+    starts, ends, n = {}, {}, {}
+    for r in oracle[(oracle["outcome"] == "routed") & (oracle["route"] == "Session")].itertuples():
+        _, p = _payload(r.body)
+        sid = _int(_first(p, "SessionID"), 64)
+        if sid is None:
+            continue
+        n[sid] = n.get(sid, 0) + 1
+        act, at = _first(p, "Action"), r.enqueued_at
+        if act == "START":
+            starts[sid] = min(starts.get(sid, at), at)
+        if act == "END":
+            ends[sid] = max(ends.get(sid, at), at)
+    assert set(got) == set(n) | set(table.index)
+    for sid, row in got.items():
+        want = ("both" if sid in n and sid in table.index else
+                "message_only" if sid in n else "table_only")
+        assert row["status"] == want
+        assert row["messages"] == n.get(sid, 0)
+        assert row["message_start_at"] == starts.get(sid)
+
+
+def test_shift_cash_reconcile(spark, sf_dir, oracle):
+    from tessera.plans.reconcile import shift_cash_reconcile
+    got = {(r["device_id"], r["shift_no"]): r for r in shift_cash_reconcile(spark, sf_dir).collect()}
+    sales = pd.read_parquet(f"{sf_dir}/pos_sales.parquet").drop_duplicates()
+    cash = sales[sales["payment_method"].str.strip().str.upper() == "CASH"]
+    table = cash.groupby(["device_id", "shift_no"])["amount_cents"].sum().to_dict()
+    reported = {}
+    for r in oracle[(oracle["outcome"] == "routed") & (oracle["route"] == "Shift")].sort_values("seq").itertuples():
+        _, p = _payload(r.body)
+        shift = _int(_first(p, "ShiftNo"))
+        if _first(p, "Action") == "CLOSE" and shift is not None and pd.notna(r.device_id):
+            reported[(int(r.device_id), shift)] = _int(_first(p, "CashCents"), 64)
+    assert set(got) == set(table) | set(reported)
+    for k, row in got.items():
+        assert row["reported_cash_cents"] == reported.get(k)
+        assert row["table_cash_cents"] == table.get(k)

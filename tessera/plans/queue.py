@@ -131,25 +131,27 @@ def dispatch_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hand each enabled route's rows to its handler table and count what each received.
 
     One pass writes every routed row under its handler's target table
-    (``target_table=<name>/``); the counts are read back from those tables.
+    (``target_table=<name>/``); the counts per route are read back from
+    those tables.
     """
     out = f"{work_dir(spark, 'dispatch_routes')}/routes"
     (M.routed_messages(outcomes(spark, base_dir))
-     .select("target_table", "seq", "conversation_id", "device_id", "body")
+     .select("target_table", "route", "seq", "conversation_id", "device_id", "body")
      .write.mode("overwrite").partitionBy("target_table").parquet(out))
-    schema = T.StructType([T.StructField("seq", T.LongType()),
+    schema = T.StructType([T.StructField("route", T.StringType()),
+                           T.StructField("seq", T.LongType()),
                            T.StructField("conversation_id", T.StringType()),
                            T.StructField("device_id", T.IntegerType()),
                            T.StructField("body", T.StringType()),
                            T.StructField("target_table", T.StringType())])
     written = spark.read.schema(schema).parquet(out)
-    counts = written.groupBy("target_table").agg(
+    counts = written.groupBy(F.col("route").alias("route_name")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("device_id").alias("devices"),
         F.count(F.when(F.col("device_id").isNull(), 1)).alias("null_device"),
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
     handlers = (read_table(spark, base_dir, "handler_registry").filter(F.col("enabled"))
                 .select("route_name", "handler_name", "target_table"))
-    return (handlers.join(counts, "target_table", "left")
+    return (handlers.join(counts, "route_name", "left")
             .select("route_name", "handler_name", "target_table",
                     F.coalesce("messages", F.lit(0)).alias("messages"),
                     F.coalesce("devices", F.lit(0)).alias("devices"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import periods as P
-from tessera.operators.periods import period_calendar, route_to_periods
+from tessera.operators.periods import route_to_periods
 from tessera.operators.tables import PeriodTable, SplitError, log_event, read_range, \
     reconcile_split, split_table
 from tessera.session import work_dir

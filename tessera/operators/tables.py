@@ -156,6 +156,7 @@ def union_periods(slices: list[DataFrame], columns: list[str]) -> DataFrame:
 
 def log_event(spark: SparkSession, log_path: str | None, module: str, table: str,
          reason: str, message: str) -> None:
+    """Append one ``(module, table, reason, message, time)`` row to the log at ``log_path``."""
     if not log_path:
         return
     row = [(module, table, reason, message, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]

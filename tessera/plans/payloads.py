@@ -27,14 +27,17 @@ LINE_FIELDS = ["Sku", "Qty", "Cents"]
 
 
 def as_int(c: Column) -> Column:
+    """Integer text (outer white space allowed) as an int, NULL otherwise."""
     return F.when(c.rlike(INTEGER), F.trim(c)).try_cast("int")
 
 
 def as_long(c: Column) -> Column:
+    """Integer text (outer white space allowed) as a bigint, NULL otherwise."""
     return F.when(c.rlike(INTEGER), F.trim(c)).try_cast("long")
 
 
 def as_double(c: Column) -> Column:
+    """Plain decimal text as a double, NULL otherwise (no exponents, no NaN)."""
     return F.when(c.rlike(DECIMAL), F.trim(c)).try_cast("double")
 
 
@@ -87,6 +90,7 @@ def save_sale_lines(rows: DataFrame) -> DataFrame:
 
 
 def save_heartbeat(rows: DataFrame) -> DataFrame:
+    """Heartbeat reading per message: device clock, battery, signal, position."""
     p = payload_xml("body", ["Battery", "Signal", "Lat", "Lon"], params=["Clock"])
     return (rows.withColumn("_p", p)
             .select("seq", "device_id", as_timestamp(F.col("_p.param_Clock")).alias("read_at"),
@@ -97,6 +101,7 @@ def save_heartbeat(rows: DataFrame) -> DataFrame:
 
 
 def save_session(rows: DataFrame) -> DataFrame:
+    """Session event per message: session id, train, action, station, arrival time."""
     p = payload_xml("body", ["SessionID", "Train", "Action", "Station"])
     return (rows.withColumn("_p", p)
             .select("seq", "device_id", as_long(F.col("_p.SessionID")).alias("session_id"),
@@ -106,6 +111,7 @@ def save_session(rows: DataFrame) -> DataFrame:
 
 
 def save_shift(rows: DataFrame) -> DataFrame:
+    """Shift event per message: shift number, action, operator, cash total."""
     p = payload_xml("body", ["ShiftNo", "Action", "Operator", "CashCents"])
     return (rows.withColumn("_p", p)
             .select("seq", "device_id", as_int(F.col("_p.ShiftNo")).alias("shift_no"),
@@ -114,6 +120,7 @@ def save_shift(rows: DataFrame) -> DataFrame:
 
 
 def save_stock_count(rows: DataFrame) -> DataFrame:
+    """One row per counted item, numbered from 1 in document order."""
     p = payload_xml("body", [], ("Item",), ["Sku", "Qty"])
     items = F.arrays_zip(F.col("_p.items_Sku").alias("sku"), F.col("_p.items_Qty").alias("qty"))
     return (rows.withColumn("_p", p)
@@ -123,6 +130,7 @@ def save_stock_count(rows: DataFrame) -> DataFrame:
 
 
 def save_refund(rows: DataFrame) -> DataFrame:
+    """Refund request per message: sale id, cents, reason text."""
     p = payload_xml("body", ["SaleID", "Cents", "Reason"])
     return (rows.withColumn("_p", p)
             .select("seq", "device_id", as_long(F.col("_p.SaleID")).alias("sale_id"),

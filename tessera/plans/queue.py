@@ -19,6 +19,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored queue rows, replays included."""
     return read_table(spark, base_dir, "queue_messages")
 
 

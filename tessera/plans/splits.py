@@ -62,6 +62,7 @@ def _period_list(spark: SparkSession, table: PeriodTable | None) -> DataFrame:
 
 def split_request(spark: SparkSession, base_dir: str, request_id: int, job: str,
                   check_key: bool = True) -> PeriodTable | None:
+    """Run the split described by one row of the split requests table."""
     req = _request(spark, base_dir, request_id)
     return run_split(spark, base_dir, req["table_name"], req["column_name"], req["months"],
                      req["start_at"], req["end_at"], job, check_key=check_key)

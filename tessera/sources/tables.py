@@ -108,6 +108,7 @@ def with_fields(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.Stru
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` (``<base_dir>/<name>.parquet``)."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -121,4 +122,5 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of ``base_dir``, each with its declared schema."""
     return [read_table(spark, base_dir, n) for n in names]

@@ -309,7 +309,8 @@ def hot_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Counts are combined map-side; the per-kind top five is a top-k window
     (at most five rows per kind leave each task).  The share's denominator
-    is one scalar, the number of distinct messages.
+    is one scalar, the number of distinct messages, counted from the
+    persisted outcomes.
     """
     o = outcomes(spark, base_dir)
     convs = o.groupBy(F.col("conversation_id").alias("key_value")).agg(
@@ -317,7 +318,7 @@ def hot_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
     devs = (o.filter(F.col("device_id").isNotNull())
             .groupBy(F.col("device_id").cast("string").alias("key_value"))
             .agg(F.count(F.lit(1)).alias("messages")).withColumn("kind", F.lit("device")))
-    n_all = _distinct_queue(spark, base_dir).count()
+    n_all = o.count()
     w = Window.partitionBy("kind").orderBy(F.col("messages").desc(), F.col("key_value"))
     return (convs.unionByName(devs).withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= 5)

@@ -148,8 +148,9 @@ def token_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int = CAPACI
 
     cut = text_column(
         make, "pieces array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
+    # explode() would filter on the pieces first and so tokenize every text twice.
     return (docs.select(F.col(id_col), cut(F.col(text_col))["pieces"].alias("pieces"))
-            .select(id_col, F.explode("pieces").alias("p")).select(id_col, "p.*"))
+            .select(id_col, F.explode_outer("pieces").alias("p")).select(id_col, "p.*"))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, keys: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:

@@ -21,7 +21,7 @@ UNDETERMINED = "und"
 SAMPLE_ROWS = 300  # texts of each language that its dictionary is made from
 DICTIONARY_BYTES = 120_000
 BLOCK = 12_000  # characters that are encoded at a time, so that long texts use the dictionary too
-MARGIN = 0.005  # the next language must need this much more for an answer to be accepted
+MARGIN = 0.002  # the next language must need this much more for an answer to be accepted
 LEVEL = 6
 
 

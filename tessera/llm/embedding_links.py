@@ -22,6 +22,7 @@ SHARD_ROWS = 1_500  # a larger shard is split again
 CENTRES = 32  # parts into which a shard is split at a time, at most
 OVERLAP = 2  # parts that each vector goes to
 EDGES = 24
+MOST_EDGES = 64  # after the edges of all shards are united, both ways
 BEAM = 16
 SPREAD = 1.2  # how much shorter a detour must be to replace an edge
 
@@ -119,14 +120,20 @@ def near_pairs(vectors: DataFrame, least: float) -> DataFrame:
         rows = rows.sort_values("node")
         nodes, x = rows["node"].to_numpy(), np.stack(rows["x"].to_numpy())
         lists = [np.intersect1d(e, nodes) for e in rows["edges"]]  # edges to vectors of other shards end here
-        # Edges work both ways: a vector that others point at can leave by the same way.
+        # Edges also work backwards, so that each vector can be reached; the nearest ones are kept
+        # where many others point at the same vector.
         one = np.repeat(np.arange(len(nodes)), [len(e) for e in lists])
-        two = np.searchsorted(nodes, np.concatenate(lists))
-        both = np.unique(np.concatenate([one * len(nodes) + two, two * len(nodes) + one]).astype(np.int64))
-        one, two = both // len(nodes), both % len(nodes)
+        two = np.searchsorted(nodes, np.concatenate(lists)).astype(np.int64)
+        own = one * len(nodes) + two
+        code = np.append(own, np.setdiff1d(two * len(nodes) + one, own))
+        one, two = code // len(nodes), code % len(nodes)
+        order = np.lexsort((-np.einsum("ij,ij->i", x[one], x[two]), np.arange(len(code)) >= len(own), one))
+        one, two = one[order], two[order]
         count = np.bincount(one, minlength=len(nodes))
-        edges = np.repeat(np.arange(len(nodes))[:, None], max(1, count.max()), 1)
-        edges[one, np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count)] = two
+        nth = np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count)
+        one, two, nth = (c[nth < MOST_EDGES] for c in (one, two, nth))
+        edges = np.repeat(np.arange(len(nodes))[:, None], MOST_EDGES, 1)
+        edges[one, nth] = two
         q, f = search(x, edges, least - 1e-9)
         keep = (q != f) & (np.einsum("ij,ij->i", x[q], x[f]) >= least)
         a, b = nodes[q[keep]], nodes[f[keep]]

@@ -96,19 +96,24 @@ def regions(begin: list, stop: list, shift: list, hashed: list, least: int) -> l
 
 def matches(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> list[tuple[int, int, int, int, float]]:
     """Passages of ``a`` and ``b`` (5-gram codes) that are similar enough: both ranges and similarity."""
-    hit = np.flatnonzero(np.isin(a, b))
-    out = []
-    for run in np.split(hit, np.flatnonzero(np.diff(hit) > GAP) + 1) if len(hit) else []:
+    out, todo = [], [np.flatnonzero(np.isin(a, b))]
+    while todo:
+        run = todo.pop()
+        if not len(run) or run[-1] + 1 - run[0] < least:
+            continue
         i, j = int(run[0]), int(run[-1]) + 1
         there = np.flatnonzero(np.isin(b, a[i:j]))
-        groups = np.split(there, np.flatnonzero(np.diff(there) > GAP) + 1)
-        there = max(groups, key=len)
+        there = max(np.split(there, np.flatnonzero(np.diff(there) > GAP) + 1), key=len)
         k, m = int(there[0]), int(there[-1]) + 1
         x, y = np.unique(a[i:j]), np.unique(b[k:m])
         both = len(np.intersect1d(x, y, assume_unique=True))
         union = len(x) + len(y) - both
-        if j - i >= least and 100 * both >= percent * union:
+        gaps = np.diff(run)
+        if 100 * both >= percent * union and gaps.max(initial=1) <= GAP:
             out.append((i, j, k, m, both / union))
+        elif gaps.max(initial=1) > 1:  # look on both sides of what differs most
+            at = int(gaps.argmax()) + 1
+            todo += [run[:at], run[at:]]
     return out
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
@@ -144,6 +144,12 @@ def near_pairs(vectors: DataFrame, least: float) -> DataFrame:
     return (dealt.join(edges, "node").groupBy("shard").applyInPandas(look, "a long, b long").distinct())
 
 
+def usable(v: Column) -> Column:
+    """Whether a vector has a direction: not missing or zero, all components finite."""
+    finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False))
+
+
 def embedding_groups(table: DataFrame, least: float = 0.98, id_col: str = "vec_id",
                      vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Links and groups of near-duplicate vectors with the same label.
@@ -154,10 +160,9 @@ def embedding_groups(table: DataFrame, least: float = 0.98, id_col: str = "vec_i
     are missing, zero or hold missing or non-finite components, have no links.
     """
     v = F.col(vector_col).cast("array<double>")
-    fine = F.coalesce(F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
     norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
     rows = stored(table.select(F.col(id_col).cast("long").alias("node"), F.col(label_col).alias("group"), F.when(
-        fine & F.col(label_col).isNotNull() & (norm > 0), F.transform(v, lambda x: x / norm)).alias("x")), "vectors")
+        usable(v) & F.col(label_col).isNotNull(), F.transform(v, lambda x: x / norm)).alias("x")), "vectors")
     valid = rows.filter("x IS NOT NULL")
     classes = stored(valid.groupBy("group", "x").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("copies")), "vector-classes")
     pairs = stored(near_pairs(classes.select(F.col("first").alias("node"), "group", "x"), least), "vector-links")
@@ -180,7 +185,7 @@ def recall(table: DataFrame, found: DataFrame, least: float = 0.98, one_in: int
     ``embedding_groups``.  Queries are compared by brute force, in blocks.
     """
     rows = table.select("vec_id", F.col("embedding").cast("array<double>").alias("x"), "label").filter(
-        "label IS NOT NULL AND x IS NOT NULL")
+        F.col("label").isNotNull() & usable(F.col("x")))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(16))
     queries = rows.filter(F.col("vec_id") % one_in == 0).select(F.col("vec_id").alias("q"), F.col("x").alias("y"), "label")
     dot = F.aggregate(F.zip_with("x", "y", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)

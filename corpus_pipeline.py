@@ -24,7 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def not_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
-    score = toxicity.toxicity(toxicity.train(toxicity.labelled_documents(spark, base_dir, docs)))
+    score = toxicity.toxicity(toxicity.train(docs, toxicity.learnable_labels(spark, base_dir)))
     return docs.filter(score(F.col("text")) < 0.5)
 
 

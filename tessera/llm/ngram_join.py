@@ -5,8 +5,9 @@ into fragments; the overlap of two texts is counted in each fragment apart and
 summed per pair.  Three steps keep the pairs few and lose no link:
 
 1. Two sets that are similar enough differ in few n-grams.  If the order is cut
-   into more fragments than they may differ in, one fragment is equal in both.
-   Texts that share no such fragment with a different text are done.
+   into more fragments than they may differ in, the fragments beyond that number
+   are equal in both.  Texts with fewer fragments that any other text has too are
+   done.
 2. The others are ordered by how many texts hold an n-gram, rarest first.
    Similar texts then share one of their first n-grams, at a fitting place.
 3. Texts are compared with the most central text under each of these n-grams
@@ -34,33 +35,39 @@ FRAGMENTS = 4  # in which the overlaps of a pair are counted
 
 
 def levels(percent: int, top: int) -> tuple[np.ndarray, np.ndarray]:
-    """Size classes up to size ``top`` and the number of fragments for each level.
+    """Size classes up to size ``top`` and how many n-grams similar sets may differ in at each level.
 
     Similar sets lie in the same or in neighbouring classes.  Level k compares
-    class k with itself and with class k + 1, in more fragments than two such
-    sets may differ in.
+    class k with itself and with class k + 1.
     """
     first = [1]
     while first[-1] <= top:
         first.append(first[-1] * 100 // percent + 1)
     first.append(first[-1] * 100 // percent + 1)
     a = np.array(first[1:], np.int64) - 1
-    return np.array(first), (a + a * 100 // percent) * (100 - percent) // (100 + percent) + 1
+    return np.array(first), (a + a * 100 // percent) * (100 - percent) // (100 + percent)
 
 
-def fragment_codes(grams: np.ndarray, first: np.ndarray, fragments: np.ndarray) -> np.ndarray:
-    """One code for each fragment of a sorted set, at the two levels that its size takes part in."""
+def fragment_codes(grams: np.ndarray, first: np.ndarray, differ: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One code for each fragment of a sorted set, at the two levels that its size takes part in.
+
+    With each code comes the number of fragments that a similar set shares at that level.
+    """
     own = int(np.searchsorted(first, len(grams), "right")) - 1
     total = np.append(np.uint64(0), np.cumsum(mix(grams)))
-    out = []
+    out, needs = [], []
     for level in (own, own - 1):
         if level >= 0:
-            cut = np.arange(fragments[level] + 1, dtype=np.float64) / fragments[level] * 2.0 ** 64
+            shared = 1 + int(differ[level]) // 4
+            fragments = int(differ[level]) + shared
+            cut = np.arange(fragments + 1, dtype=np.float64) / fragments * 2.0 ** 64
             at = np.searchsorted(grams, cut[1:-1].astype(np.uint64))
             sums = np.diff(total[np.concatenate([[0], at, [len(grams)]])])
             place = np.arange(len(sums), dtype=np.uint64) + np.uint64(level << 40)
             out.append(mix(sums + mix(place + np.uint64(1))))
-    return np.concatenate(out)
+            # The sign tells the two levels apart.
+            needs.append(np.full(len(sums), shared if level == own else -shared, np.int32))
+    return np.concatenate(out), np.concatenate(needs)
 
 
 def gram_sets(texts: list, n: int, coder: WordCodes) -> Iterator[np.ndarray]:
@@ -83,7 +90,7 @@ def signatures(n: int, percent: int):
         table = [levels(percent, 1000)]
 
         def apply(texts):
-            sizes, digests, codes = [], [], []
+            sizes, digests, codes, needs = [], [], [], []
             for grams in gram_sets(texts, n, coder):
                 sizes.append(len(grams))
                 digest = int(_signed(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams))))[0])
@@ -93,27 +100,31 @@ def signatures(n: int, percent: int):
                         seen.add(digest)
                     if len(grams) >= table[0][0][-3]:
                         table[0] = levels(percent, 2 * len(grams))
-                    codes.append(_signed(fragment_codes(grams, *table[0])))
+                    code, need = fragment_codes(grams, *table[0])
+                    codes.append(_signed(code))
+                    needs.append(need)
                 else:
                     codes.append(None)
-            return {"n_shingles": sizes, "digest": digests, "codes": codes}
+                    needs.append(None)
+            return {"n_shingles": sizes, "digest": digests, "codes": codes, "needs": needs}
         return apply
 
-    return text_column(make, "n_shingles long, digest long, codes array<long>")
+    return text_column(make, "n_shingles long, digest long, codes array<long>, needs array<int>")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by code: the digests that have a code in common with another digest."""
-    last_code, last_digest = None, None
+    """From rows sorted by code and digest: those whose code another digest has too."""
+    last = None
     for batch in batches:
-        code, digest = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-        if last_code is not None:
-            code, digest = np.append(last_code, code), np.append(last_digest, digest)
+        rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if last is not None:
+            rows = [np.append(x, y) for x, y in zip(last, rows)]
+        code, digest, need = rows
         met = (code[1:] == code[:-1]) & (digest[1:] != digest[:-1])
-        found = np.unique(np.concatenate([digest[1:][met], digest[:-1][met]]))
-        # A run of equal digests under a shared code was found at its edge.
-        yield pa.RecordBatch.from_arrays([pa.array(found)], names=["digest"])
-        last_code, last_digest = code[-1:], digest[-1:]
+        # A row may be counted once with each neighbour, which keeps a text too many at worst.
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(x[1:][met], x[:-1][met])) for x in (digest, need)],
+                                         names=["digest", "need"])
+        last = [x[-1:] for x in rows]
 
 
 def similar(overlap: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -182,9 +193,11 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     """
     ids = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     signed = stored(ids.select("doc", signatures(n, percent)(F.col("text")).alias("s")).select("doc", "s.*"), "ngram-signatures")
-    codes = signed.filter("codes IS NOT NULL").select(F.explode("codes").alias("code"), "digest")
-    close = (codes.repartition("code").sortWithinPartitions("code", "digest")
-             .mapInArrow(_shared, "digest long").distinct())
+    codes = signed.filter("codes IS NOT NULL").select(
+        F.explode(F.arrays_zip("codes", "needs")).alias("c"), "digest").select("c.codes", "digest", "c.needs")
+    close = (codes.repartition("codes").sortWithinPartitions("codes", "digest")
+             .mapInArrow(_shared, "digest long, need int").groupBy("digest", "need").count()
+             .filter(F.col("count") >= F.abs("need")).select("digest").distinct())
     classes = stored(signed.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc").alias("first")), "ngram-classes")
 
     def make():

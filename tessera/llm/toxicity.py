@@ -19,7 +19,7 @@ from tessera.llm.texts import bounded_sample, documents, text_column
 
 BITS = 20  # n-grams are hashed to this many bits
 LENGTHS = (4, 5, 6)  # in bytes of UTF-8
-SAMPLE_ROWS = 6_000  # labelled texts used for fitting, of each class
+SAMPLE_ROWS = 3_000  # labelled texts used for fitting, of each class
 SAMPLE_CHARS = 20_000  # longer texts are not used for fitting
 
 
@@ -61,12 +61,12 @@ def fit(texts: list[str], toxic: np.ndarray, share: float | None = None,
     if not len(toxic) or toxic.all() or not toxic.any():
         return weights, prior
     ngrams = Ngrams()
-    sets = [ngrams(t) for t in texts]
-    size = np.array([len(s) for s in sets])
-    at, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
+    sets, held = [], np.zeros((2, 1 << BITS), np.int32)
+    for text, label in zip(texts, toxic.astype(int)):
+        sets.append(ngrams(text).astype(np.int32))
+        held[label, sets[-1]] += 1
+    with_0, with_1 = held
     n1, n0 = toxic.sum(), (~toxic).sum()
-    with_1 = np.bincount(at[toxic[row]], minlength=1 << BITS)
-    with_0 = np.bincount(at[~toxic[row]], minlength=1 << BITS)
     p1, p0 = (with_1 + 1) / (n1 + 2), (with_0 + 1) / (n0 + 2)
     ratio = np.log(p1 / p0)
     # An n-gram whose ratio could be chance only adds noise.
@@ -74,8 +74,8 @@ def fit(texts: list[str], toxic: np.ndarray, share: float | None = None,
     used = np.flatnonzero(np.abs(ratio) > 4 * error)
     column = np.full(1 << BITS, -1)
     column[used] = np.arange(len(used))
-    keep = column[at] >= 0
-    col, row, scale = column[at[keep]], row[keep], ratio[used]
+    sets = [c[c >= 0] for c in (column[s] for s in sets)]
+    col, row, scale = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets]), ratio[used]
     value = scale[col]
     balance = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean())) / len(toxic)
     w, bias = np.zeros(len(used)), prior
@@ -94,17 +94,19 @@ def fit(texts: list[str], toxic: np.ndarray, share: float | None = None,
     return weights, float(bias)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
+def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
           key: str = "doc_id") -> tuple[np.ndarray, float]:
     """Fit on at most about SAMPLE_ROWS labelled texts of each class.
 
-    Rows without a label or text are left out.
+    Rows without a label or text are left out.  The sample is chosen by id; only
+    its texts are moved.
     """
-    known = labelled.filter(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
+    known = docs.select(key, F.length(text_col).alias("_size")).filter("_size IS NOT NULL").join(
+        labels.filter(F.col(label_col).isin(0, 1)).select(key, label_col), key)
     shares = {r[0]: r[1] for r in known.groupBy(label_col).count().collect()}
-    fair = known.filter(F.length(text_col) <= SAMPLE_CHARS).select(key, text_col, label_col)
-    rows = bounded_sample(fair, label_col, key, SAMPLE_ROWS).toPandas()
-    rows = rows.sort_values(key)
+    chosen = bounded_sample(known.filter(F.col("_size") <= SAMPLE_CHARS), label_col, key, SAMPLE_ROWS)
+    chosen = docs.sparkSession.createDataFrame(chosen.select(key, label_col).toPandas(), f"{key} long, {label_col} int")
+    rows = docs.select(key, text_col).join(F.broadcast(chosen), key).toPandas().sort_values(key)
     return fit(list(rows[text_col]), rows[label_col].to_numpy() == 1,
                shares.get(1, 0) / max(1, sum(shares.values())))
 
@@ -129,18 +131,16 @@ def toxicity(model: tuple[np.ndarray, float]) -> Callable[[Column], Column]:
     return lambda text: score(text)["score"]
 
 
-def labelled_documents(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Labelled rows that may be learned from: those outside the held-out fifth."""
-    docs = documents(spark, base_dir) if docs is None else docs
+def learnable_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labels that may be learned from: those outside the held-out fifth."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
-    return (docs.select("doc_id", "text").join(labels, "doc_id")
-            .filter(F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
+    return labels.filter(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document for toxicity; a fifth of the labels is held out for measuring."""
-    score = toxicity(train(labelled_documents(spark, base_dir)))
-    return (documents(spark, base_dir)
-            .select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"),
+    docs = documents(spark, base_dir)
+    score = toxicity(train(docs, learnable_labels(spark, base_dir)))
+    return (docs.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"),
                     score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

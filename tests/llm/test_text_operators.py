@@ -102,11 +102,11 @@ def test_toxicity_of_held_out_texts(spark, docs):
     plain, bad = ["river", "stone", "green", "walks", "under"], ["grumblefool", "nastywort"]  # made-up insults
     rows = [(i, " ".join([*rng.choice(plain, 40), *(rng.choice(bad, 2) if i % 4 == 0 else [])]), int(i % 4 == 0)) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    score = toxicity.toxicity(toxicity.train(table.filter("doc_id < 160")))
+    score = toxicity.toxicity(toxicity.train(table.select("doc_id", "text"), table.filter("doc_id < 160")))
     for r in table.filter("doc_id >= 160").select("toxic", score(table["text"]).alias("s")).collect():
         assert (r.s >= 0.5) == (r.toxic == 1)
     assert all(0 <= r[0] < 0.5 for r in docs.select(score(docs["text"])).collect())
-    untrained = toxicity.toxicity(toxicity.train(table.filter("doc_id < 0")))
+    untrained = toxicity.toxicity(toxicity.train(table.select("doc_id", "text"), table.filter("doc_id < 0")))
     assert all(0 <= r[0] < 0.5 for r in table.select(untrained(table["text"])).collect())
 
 

@@ -93,7 +93,7 @@ def dedupe_messages(df: DataFrame, with_copies: bool = False) -> DataFrame:
     ``seq``.
     """
     if not with_copies:
-        return df.dropDuplicates(["seq"])
+        return df.distinct()  # a hash aggregation; by seq alone, whole messages would be sorted
     others = [c for c in df.columns if c != "seq"]
     return (df.groupBy("seq")
             .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).cast("int").alias("copies"))

@@ -207,7 +207,8 @@ def split_table(df: DataFrame, name: str, ts: str, key_cols: list[str], months:
     (rows.sortWithinPartitions("period_start", ts)
      .write.mode("overwrite").partitionBy("period_start").parquet(table.data_path))
 
-    counts = (spark.read.option("basePath", table.data_path).parquet(table.data_path)
+    # With its schema declared, a split that covers no row can be read back too.
+    counts = (spark.read.schema(covered.schema).option("basePath", table.data_path).parquet(table.data_path)
               .groupBy("period_start").agg(F.count(F.lit(1)).alias("row_count")))
     published = (calendar.join(F.broadcast(counts), "period_start", "left")
                  .select("table_name", "period_name", "period_start", "period_end_excl",

@@ -167,3 +167,12 @@ def test_range_read_prunes_partitions(spark, tmp_path):
     plan = r._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[period_start#\d+ IN \(2024-02-01,2024-03-01\)\]", plan)
     assert r.count() == 10
+
+
+def test_split_that_covers_no_row(spark):
+    from tessera.operators.tables import split_table
+    from tessera.session import work_dir
+    rows = spark.createDataFrame([(1, dt.datetime(2019, 5, 1))], "id long, at timestamp_ntz")
+    table = split_table(rows, "quiet", "at", ["id"], 3, dt.datetime(2024, 1, 1), dt.datetime(2024, 12, 31),
+                        work_dir(spark, "quiet"))
+    assert [r.row_count for r in spark.read.parquet(table.periods_path).collect()] == [0, 0, 0, 0]

@@ -25,7 +25,7 @@ from tessera.llm.texts import documents, slices, text_column
 BYTE_LEVEL_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                       r"|\s+(?!\S)|\s+")
 NO_RANK = np.iinfo(np.int64).max
-MAX_CACHED = 700_000  # strings that one worker remembers
+MAX_CACHED = 150_000  # strings that one worker remembers from one part of its texts to the next
 
 
 def _byte_letters() -> list[str]:
@@ -151,7 +151,7 @@ class BytePairEncoder:
     def encode(self, texts: list) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers; ``None`` counts as empty."""
         out = []
-        for part in slices(texts):
+        for part in slices(texts, 1_000_000):
             if len(self.spaced) + len(self.plain) > MAX_CACHED:
                 self._forget()
             # A single space between other characters always starts a pre-token, so texts are

@@ -24,6 +24,7 @@ OVERLAP = 2  # parts that each vector goes to
 EDGES = 24
 MOST_EDGES = 64  # after the edges of all shards are united, both ways
 BEAM = 16
+QUERIES = 64  # searched for at a time
 SPREAD = 1.2  # how much shorter a detour must be to replace an edge
 
 
@@ -49,20 +50,19 @@ def prune(vectors: np.ndarray) -> np.ndarray:
     return edges
 
 
-def search(vectors: np.ndarray, edges: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, found) with a similarity of at least ``least``; every vector is a query."""
-    m = len(vectors)
-    medoid = int((vectors @ vectors.mean(0)).argmax())
-    pool = np.full((m, BEAM), -1)
-    value = np.full((m, BEAM), -3.0)
-    visited = np.ones((m, BEAM), bool)
-    pool[:, 0], value[:, 0], visited[:, 0] = medoid, vectors @ vectors[medoid], False
-    rows = np.arange(m)
+def _search(queries: np.ndarray, vectors: np.ndarray, edges: np.ndarray, start: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) with a similarity of at least ``least`` that are reached from ``start``."""
+    n, m = len(queries), len(vectors)
+    pool = np.full((n, BEAM), -1)
+    value = np.full((n, BEAM), -3.0)
+    visited = np.ones((n, BEAM), bool)
+    pool[:, 0], value[:, 0], visited[:, 0] = start, queries @ vectors[start], False
+    rows = np.arange(n)
     while len(rows):
         best = np.where(visited[rows], -4.0, value[rows]).argmax(1)
         visited[rows, best] = True
         new = edges[pool[rows, best]]
-        gain = np.einsum("qd,qrd->qr", vectors[rows], vectors[new])
+        gain = np.einsum("qd,qrd->qr", queries[rows], vectors[new])
         gain[(new[:, :, None] == pool[rows][:, None, :]).any(2)] = -3.0
         again = np.sort(new, 1)
         if (again[:, 1:] == again[:, :-1]).any():  # padding repeats a node
@@ -72,16 +72,33 @@ def search(vectors: np.ndarray, edges: np.ndarray, least: float) -> tuple[np.nda
         top = np.argpartition(-all_values, BEAM - 1, axis=1)[:, :BEAM]
         pool[rows], value[rows], visited[rows] = (np.take_along_axis(x, top, 1) for x in (all_ids, all_values, seen))
         rows = rows[~visited[rows].all(1)]
-    query, at = np.nonzero(value >= least)
-    found = np.unique(query * m + pool[query, at])
-    fresh = found
+    query, at = np.nonzero(value >= least - 1e-9)
+    fresh, tested, found = query * m + pool[query, at], np.zeros(n * m, bool), []
+    tested[fresh] = True
+    fresh = np.flatnonzero(tested)
     while len(fresh):
-        q = np.repeat(fresh // m, edges.shape[1])
-        to = edges[fresh % m].ravel()
-        code = np.setdiff1d(q * m + to, found)
-        fresh = code[np.einsum("ij,ij->i", vectors[code // m], vectors[code % m]) >= least]
-        found = np.union1d(found, fresh)
-    return found // m, found % m
+        cosine = np.einsum("ij,ij->i", queries[fresh // m], vectors[fresh % m])
+        fresh = fresh[cosine >= least]
+        found.append(fresh)
+        to = np.zeros(n * m, bool)
+        to[(fresh // m * m)[:, None] + edges[fresh % m]] = True
+        to &= ~tested
+        tested |= to
+        fresh = np.flatnonzero(to)
+    code = np.concatenate([np.zeros(0, np.int64), *found])
+    return code // m, code % m
+
+
+def search(vectors: np.ndarray, edges: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, found) with a similarity of at least ``least``; every vector is a query.
+
+    Queries go in blocks: where most vectors of a shard are alike, the pairs to
+    look at are many times those that are found.
+    """
+    medoid = int((vectors @ vectors.mean(0)).argmax())
+    found = [(k + q, f) for k in range(0, len(vectors), QUERIES)
+             for q, f in [_search(vectors[k:k + QUERIES], vectors, edges, medoid, least)]]
+    return np.concatenate([q for q, _ in found]), np.concatenate([f for _, f in found])
 
 
 def _shards(vectors: DataFrame) -> DataFrame:
@@ -134,8 +151,8 @@ def near_pairs(vectors: DataFrame, least: float) -> DataFrame:
         one, two, nth = (c[nth < MOST_EDGES] for c in (one, two, nth))
         edges = np.repeat(np.arange(len(nodes))[:, None], MOST_EDGES, 1)
         edges[one, nth] = two
-        q, f = search(x, edges, least - 1e-9)
-        keep = (q != f) & (np.einsum("ij,ij->i", x[q], x[f]) >= least)
+        q, f = search(x, edges, least)
+        keep = q != f
         a, b = nodes[q[keep]], nodes[f[keep]]
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 

@@ -46,6 +46,12 @@ def date_start(d: Column | str) -> Column:
     return F.to_timestamp_ntz(F.to_date(_col(d)))
 
 
+def micros(ts: Column | str) -> Column:
+    """Microseconds from 1970 to a timestamp without time zone, whatever the session's zone is."""
+    since = _col(ts) - date_start(F.lit("1970-01-01"))
+    return (since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("long")
+
+
 def period_last_day(start: Column, months: Column | int) -> Column:
     """Last day of the month that lies ``months - 1`` months after ``start``."""
     return F.last_day(F.add_months(start, _lit(months) - 1))

@@ -60,19 +60,6 @@ DEAD_LETTER_SCHEMA = T.StructType([
 MAX_BROADCAST_HANDLERS = 100_000
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
-
-    A queue stored as a few large row groups scans as a few partitions; the
-    per-body parse would then run in a few tasks.  Large inputs already have
-    more splits than cores and pass through with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def persist(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and read it back.
 
@@ -213,19 +200,21 @@ def apply_closing(judged: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def message_outcomes(messages: DataFrame, registry: DataFrame, types: dict | None = None,
-                     deduplicate: bool = True) -> DataFrame:
+                     bodies: Column | None = None) -> DataFrame:
     """Outcome of every message with conversation closing applied.
 
-    One row per distinct ``seq`` with all queue columns, the parsed columns,
-    ``device_id``, ``route``, ``handler_name``, ``target_table``,
+    One row per distinct ``seq`` with the queue columns but ``body``, the length
+    ``body_chars``, the parsed columns, ``device_id``, ``route``, ``handler_name``, ``target_table``,
     ``outcome_alone``, ``close_seq``, ``close_reason`` and ``outcome``.
+    ``bodies`` asks for ``body`` too, on the messages where this condition over
+    the columns up to ``outcome_alone`` holds; elsewhere it is NULL.
     """
-    judged = judge_alone(spread_small_input(messages), registry, types)
-    if deduplicate:
-        judged = dedupe_messages(judged)
-    # The closing branch and the main branch both need every parsed message;
-    # write them once to the shared folder so each body is parsed once and
-    # the closing branch reads only three columns.
+    # Removing replays first also spreads a queue of few files over the cores.
+    judged = judge_alone(dedupe_messages(messages), registry, types).withColumn("body_chars", F.length("body"))
+    judged = judged.drop("body") if bodies is None else judged.withColumn("body", F.when(bodies, F.col("body")))
+    # The closing branch and the main branch both need every judged message;
+    # write the judgements once to the shared folder so each body is parsed once
+    # and the closing branch reads only three columns.
     judged = persist(judged, "judged_messages")
     return apply_closing(judged, closing_seqs(judged))
 
@@ -244,6 +233,16 @@ def conversation_status(outcomes: DataFrame) -> DataFrame:
                     "after_close"))
 
 
+# Which bodies :func:`message_outcomes` has to keep for the two functions that return them.
+def failed_bodies() -> Column:
+    return F.col("outcome_alone").isin(FAILURES)
+
+
+def routed_bodies(route: str | None = None) -> Column:
+    routed = F.col("outcome_alone") == "routed"
+    return routed if route is None else routed & (F.col("route") == route)
+
+
 def _error_text(outcome: Column) -> Column:
     return (F.when(outcome == "malformed_xml",
                    F.lit("message body is missing or is not one well-formed XML document"))
@@ -275,12 +274,12 @@ def dispatch(outcomes: DataFrame, handlers: dict) -> dict[str, DataFrame]:
     """Give each route's routed rows to its handler; one DataFrame per route.
 
     ``handlers`` maps a route name to a ``DataFrame -> DataFrame`` transform
-    that receives ``seq``, ``conversation_id``, ``device_id`` and ``body``.
-    Only registered handlers run.
+    that receives ``seq``, ``conversation_id``, ``enqueued_at``, ``device_id``
+    and ``body``.  Only registered handlers run.
     """
-    routed = routed_messages(outcomes)
+    routed = outcomes.filter(F.col("outcome") == "routed")
     return {route: routed.filter(F.col("route") == route)
-            .select("seq", "conversation_id", "device_id", "body").transform(fn)
+            .select("seq", "conversation_id", "enqueued_at", "device_id", "body").transform(fn)
             for route, fn in handlers.items()}
 
 

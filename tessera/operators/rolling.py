@@ -75,8 +75,7 @@ def advance_control(control: DataFrame, as_of, day_cnt: int = 10, months: int =
                         .otherwise(F.col("last_date"))))
 
 
-def extension_steps(control: DataFrame, as_of, day_cnt: int = 10, months: int = 6,
-                    max_steps: int | None = None) -> DataFrame:
+def extension_steps(control: DataFrame, as_of, day_cnt: int = 10, months: int = 6) -> DataFrame:
     """Every period that repeated extension adds until no row is due.
 
     Closed form: with ``L`` the last covered month and ``A`` the month of
@@ -101,8 +100,6 @@ def extension_steps(control: DataFrame, as_of, day_cnt: int = 10, months: int =
     extra = F.floor((last_full - ld_m) / F.lit(months)).cast("int")
     n_steps = F.when(ld.isNull() | (ld > limit), F.lit(0)).otherwise(
         F.greatest(F.lit(1), extra + 1))
-    if max_steps is not None:
-        n_steps = F.least(n_steps, F.lit(max_steps))
     out = (control.withColumn("_n", n_steps).filter(F.col("_n") > 0)
            .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("_n")))))
     prev_ld = F.when(F.col("step") == 1, ld).otherwise(

@@ -91,10 +91,6 @@ class PeriodTable:
                 .parquet(self.data_path))
 
 
-def _null_safe_equal(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
-
-
 def key_violations(df: DataFrame, key_cols: list[str], ts: str) -> DataFrame:
     """Groups of the slice key ``(key_cols, ts)`` that break it.
 
@@ -117,16 +113,14 @@ def key_violations(df: DataFrame, key_cols: list[str], ts: str) -> DataFrame:
 def _conflicting_keys(df: DataFrame, key_cols: list[str], ts: str) -> DataFrame:
     """Key groups holding two different rows or a NULL key part.
 
-    Exact and map-side combinable: a group holds only copies of one row
-    exactly when the smallest and the largest whole row are equal.
+    Whole-row copies go first, in a hash aggregation; then only the keys are counted.
     """
     keys = list(key_cols) + [ts]
-    row = F.struct(*[F.col(c) for c in df.columns])
-    grouped = df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    grouped = df.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_different"))
     null_key = F.lit(False)
     for c in keys:
         null_key = null_key | F.col(c).isNull()
-    return grouped.filter(~_null_safe_equal(F.col("_lo"), F.col("_hi")) | null_key)
+    return grouped.filter((F.col("_different") > 1) | null_key)
 
 
 def range_violations(df: DataFrame, ts: str, start_col: str = "period_start",
@@ -190,12 +184,15 @@ def split_table(df: DataFrame, name: str, ts: str, key_cols: list[str], months:
         "table_name string, months int, start_at timestamp_ntz, end_at timestamp_ntz")
     calendar = period_calendar(req).select("table_name", "period_name", "period_start",
                                            "period_end_excl")
-    if calendar.isEmpty():
+    first, end_excl = calendar.agg(F.min("period_start"), F.max("period_end_excl")).first()
+    if first is None:
         log_event(spark, log_path, "split_table", name, "empty_calendar", f"{start} .. {end}")
         raise SplitError("empty_calendar", f"no period between {start} and {end}")
 
     source_cols = df.columns
-    tagged = route_to_periods(df, ts, months, start, end, name)
+    in_range = ((F.col(ts) >= F.lit(first).cast("timestamp_ntz"))  # on the raw column, so the scan can skip
+                & (F.col(ts) < F.lit(end_excl).cast("timestamp_ntz")))
+    tagged = route_to_periods(df.filter(in_range), ts, months, start, end, name)
     covered = tagged.select(*source_cols, "period_start")
     if check_key and not _conflicting_keys(covered.drop("period_start"), key_cols, ts).isEmpty():
         log_event(spark, log_path, "split_table", name, "key_violation",
@@ -204,7 +201,8 @@ def split_table(df: DataFrame, name: str, ts: str, key_cols: list[str], months:
 
     rows = covered.dropDuplicates() if distinct_rows else covered
     table = PeriodTable(path=path, name=name, ts=ts, key_cols=list(key_cols), schema=df.schema)
-    (rows.sortWithinPartitions("period_start", ts)
+    # Few files per period, yet several tasks for a large one.
+    (rows.hint("rebalance", F.col("period_start")).sortWithinPartitions("period_start", ts)
      .write.mode("overwrite").partitionBy("period_start").parquet(table.data_path))
 
     # With its schema declared, a split that covers no row can be read back too.

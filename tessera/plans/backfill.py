@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions import periods as P
 from tessera.operators import messages as M
-from tessera.plans.queue import outcomes
+from tessera.operators.rolling import extension_steps
+from tessera.operators.tables import find_slice
+from tessera.plans.payloads import MERGED_SALE_COLUMNS, latest_message_sales, latest_table_sales, message_sales, \
+    routed_messages_of, save_sale
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -28,9 +32,7 @@ def backfill_ingest(spark: SparkSession, queue: DataFrame, registry: DataFrame,
     Writes ``routes/target_table=<name>/``, ``dead_letters/`` and
     ``conversations/`` below ``out``.  Running it twice leaves the same tables.
     """
-    o = M.message_outcomes(queue, registry)
-    # Outcomes feed three sinks; persist them once to the shared folder.
-    o = o.checkpoint()
+    o = M.message_outcomes(queue, registry, bodies=M.routed_bodies() | M.failed_bodies())
     (M.routed_messages(o).write.mode("overwrite").partitionBy("target_table")
      .parquet(f"{out}/routes"))
     M.dead_letters(o).write.mode("overwrite").parquet(f"{out}/dead_letters")
@@ -71,20 +73,21 @@ def replay_dead_letters(spark: SparkSession, queue: DataFrame, new_registry: Dat
     The dead-letter table is read as a stream; each micro-batch is judged
     with the whole queue as context (enabling a handler can reopen a
     conversation that the failure had closed) and its results appended to
-    ``out/replayed`` under the batch's own partition.
+    ``out/replayed`` under the batch's own partition.  Messages that succeed
+    go to their route's table below ``out/routes``.
     """
     from tessera.operators.messages import DEAD_LETTER_SCHEMA
     from tessera.streaming.sinks import read_batches, write_batch
 
     judged = M.message_outcomes(queue, new_registry).select(
-        "seq", F.col("outcome").alias("new_outcome"), "route")
+        "seq", F.col("outcome").alias("new_outcome"), "route", "handler_name", "target_table", "device_id")
 
     def replay(batch: DataFrame, batch_id: int) -> None:
-        res = (batch.select("seq", "conversation_id", F.col("reason").alias("old_reason"))
-               .join(judged, "seq", "left")
-               .withColumn("succeeded", F.col("new_outcome") == "routed")
-               .select(*REPLAY_RESULT.fieldNames()))
-        write_batch(res, f"{out}/replayed", batch_id)
+        res = (batch.withColumnRenamed("reason", "old_reason").join(judged, "seq", "left")
+               .withColumn("succeeded", F.col("new_outcome") == "routed"))
+        write_batch(res.filter("succeeded").select(*ROUTE_ROWS.fieldNames()), f"{out}/routes", batch_id,
+                    "target_table")
+        write_batch(res.select(*REPLAY_RESULT.fieldNames()), f"{out}/replayed", batch_id)
 
     stream = spark.readStream.schema(DEAD_LETTER_SCHEMA).parquet(dead_letter_path)
     q = (stream.writeStream.foreachBatch(replay).option("checkpointLocation", f"{out}/_checkpoint")
@@ -104,45 +107,62 @@ def stream_dead_letter_replay(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("old_reason") == "no_handler") & F.col("route").isin(disabled))
 
 
-def ingest_sales_into_periods(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load sales merged from device messages into the period-partitioned sales view.
+def load_sales(stored: DataFrame, reported: DataFrame, control: DataFrame, periods: DataFrame,
+               out: str) -> DataFrame:
+    """Merge reported sales into a period-partitioned view of one row per ``sale_id``.
 
-    When merged rows fall after the view's last covered day, the view is
-    first extended by six-month periods until it covers them (the control
-    row advances and the period list grows); then the rows are appended to
-    their slices, rejects kept apart.  One row per merged message sale with
-    its status and slice.
+    ``reported`` holds the newest report per sale and its ``enqueued_at``.  A
+    report replaces the stored row of its sale.  A time over a day after the
+    report's arrival comes from a wrong clock: it is refused as
+    ``implausible_time`` and adds no period.  The view is extended by six-month
+    periods until it covers the other reports.  Writes the merged view, the new
+    period list and the refused rows below ``out``.  Returns each report with
+    ``status`` (appended, replaced, no_period, implausible_time) and ``period_name``.
     """
-    from tessera.functions import periods as P
-    from tessera.operators.rolling import extension_steps
-    from tessera.operators.tables import append_rows
-    from tessera.plans.payloads import merge_sales, message_sales, save_sale
+    spark = stored.sparkSession
+    wrong = F.col("created_on") > F.col("enqueued_at") + F.make_dt_interval(days=F.lit(1))
+    reported = reported.withColumn("_wrong", F.coalesce(wrong, F.lit(False))).checkpoint()
+    newest = reported.filter("NOT _wrong").agg(F.max("created_on")).first()[0]
+    if newest is not None:
+        periods = periods.unionByName(extension_steps(control, newest.date(), day_cnt=1).select(*periods.columns))
+    periods.write.parquet(f"{out}/view_periods")
+    periods = spark.read.parquet(f"{out}/view_periods")
+
+    held = stored.select("sale_id").distinct().withColumn("_held", F.lit(True))
+    accepted = F.col("status").isin("appended", "replaced")
+    judged = (find_slice(reported, "created_on", periods).join(held, "sale_id", "left")
+              .withColumn("status", F.when(F.col("_wrong"), "implausible_time")
+                          .when(F.col("period_name").isNull(), "no_period")
+                          .when(F.col("_held"), "replaced").otherwise("appended"))
+              .withColumn("period_name", F.when(accepted, F.col("period_name")))
+              .drop("_wrong", "_held").checkpoint())
+    columns = [*MERGED_SALE_COLUMNS, "period_start"]
+    new = judged.filter(accepted).select(*columns)
+    kept = find_slice(latest_table_sales(stored).join(new, "sale_id", "left_anti"), "created_on", periods)
+    (kept.select(*columns).unionByName(new).hint("rebalance", F.col("period_start"))
+     .write.partitionBy("period_start").parquet(f"{out}/pos_sales"))
+    judged.filter(~accepted).select(*MERGED_SALE_COLUMNS, "status").write.parquet(f"{out}/rejects")
+    return judged
 
+
+def ingest_sales_into_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the sales that devices report into the period-partitioned sales view.
+
+    One row per reported sale with its status and slice; see :func:`load_sales`.
+    The control row of the view moves to the last covered day.
+    """
     out = work_dir(spark, "ingest_sales_into_periods")
-    sales = read_table(spark, base_dir, "pos_sales")
-    routed_sales = outcomes(spark, base_dir).filter(
-        (F.col("outcome") == "routed") & (F.col("route") == "Sale"))
-    merged = merge_sales(sales, message_sales(save_sale(routed_sales)))
-    new_rows = merged.filter(F.col("source") == "message").drop("source").checkpoint()
-    control = read_table(spark, base_dir, "view_control").filter(F.col("view_name") == "pos_sales")
-    periods = (read_table(spark, base_dir, "view_periods")
-               .filter(F.col("view_name") == "pos_sales")
-               .select("view_name", "period_name", "period_start", "period_end_excl"))
-    newest = new_rows.agg(F.max("created_on")).first()[0]
-    added = spark.createDataFrame([], periods.schema)
-    if newest is not None:
-        added = (extension_steps(control, newest.date(), day_cnt=1)
-                 .select("view_name", "period_name", "period_start", "period_end_excl"))
-    all_periods = periods.unionByName(added)
-    all_periods.write.mode("overwrite").parquet(f"{out}/view_periods")
-    stored = sales.filter(F.col("source_slice").isNotNull())
-    judged = append_rows(new_rows, stored, spark.read.parquet(f"{out}/view_periods"),
-                         ["sale_id"], "created_on", out_path=f"{out}/pos_sales/data",
-                         rejects_path=f"{out}/pos_sales/rejects")
+    messages = routed_messages_of(spark, base_dir, "Sale")
+    reported = latest_message_sales(message_sales(save_sale(messages))
+                                    .join(messages.select("seq", "enqueued_at"), "seq"))
+    control = read_table(spark, base_dir, "view_control")
+    in_view = F.col("view_name") == "pos_sales"
+    judged = load_sales(read_table(spark, base_dir, "pos_sales").filter(F.col("source_slice").isNotNull()),
+                        reported, control.filter(in_view),
+                        read_table(spark, base_dir, "view_periods").filter(in_view)
+                        .select("view_name", "period_name", "period_start", "period_end_excl"), out)
     last = spark.read.parquet(f"{out}/view_periods").agg(F.max("period_end_excl")).first()[0]
-    (read_table(spark, base_dir, "view_control")
-     .withColumn("last_date", F.when(F.col("view_name") == "pos_sales",
-                                     P.date_start(F.date_sub(F.lit(last), 1)))
-                 .otherwise(F.col("last_date")))
-     .write.mode("overwrite").parquet(f"{out}/view_control"))
+    (control.withColumn("last_date", F.when(in_view, P.date_start(F.date_sub(F.lit(last), 1)))
+                        .otherwise(F.col("last_date")))
+     .write.parquet(f"{out}/view_control"))
     return judged.select("sale_id", "created_on", "amount_cents", "status", "period_name")

@@ -1,7 +1,7 @@
 """Typed payloads of routed device messages, as the route handlers store them.
 
 Each handler is a ``DataFrame -> DataFrame`` transform over the routed rows
-of its route (``seq``, ``conversation_id``, ``device_id``, ``body``).  The
+of its route (``seq``, ``conversation_id``, ``enqueued_at``, ``device_id``, ``body``).  The
 body is parsed once per message; conversions (integers, timestamps,
 decimals) are Spark expressions that give NULL instead of failing.
 """
@@ -43,14 +43,7 @@ def as_double(c: Column) -> Column:
 
 def as_timestamp(c: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS`` as a timestamp without zone, NULL otherwise."""
-    return F.when(c.rlike(ISO_SECONDS),
-                  F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss"))).cast("timestamp_ntz")
-
-
-def routed(spark: SparkSession, base_dir: str, route: str | None = None) -> DataFrame:
-    """Routed rows (``seq``, ``conversation_id``, ``route``, ``device_id``, ``body``...)."""
-    r = M.routed_messages(outcomes(spark, base_dir))
-    return r if route is None else r.filter(F.col("route") == route)
+    return F.when(c.rlike(ISO_SECONDS), c).try_cast("timestamp_ntz")
 
 
 # -- handlers ---------------------------------------------------------------
@@ -147,18 +140,55 @@ HANDLERS = {
     "Refund": save_refund,
 }
 
+# The field without which a handler's row is of no use; such rows are kept apart.
+REQUIRED_FIELDS = {
+    "Sale": "sale_id",
+    "Heartbeat": "read_at",
+    "Session": "session_id",
+    "Shift": "shift_no",
+    "StockCount": "qty",
+    "Refund": "sale_id",
+}
+
 
 def routed_messages_of(spark: SparkSession, base_dir: str, route: str) -> DataFrame:
     """Routed messages of one route, with every column of the outcomes."""
-    return (outcomes(spark, base_dir)
+    return (outcomes(spark, base_dir, M.routed_bodies(route))
             .filter((F.col("outcome") == "routed") & (F.col("route") == route)))
 
 
 # -- jobs -------------------------------------------------------------------
 
+def target_tables(registry: DataFrame) -> dict[str, str]:
+    """The target table of each enabled route; the registry is a small configuration table."""
+    return {r["route"]: r["target_table"] for r in M.enabled_handlers(registry).collect()}
+
+
+def handler_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the handler of every enabled route and count what it stored.
+
+    Each handler's typed rows go to its route's target table.  Rows without the
+    handler's required field are stored apart, under ``accepted=false``.
+    """
+    out = work_dir(spark, "handler_tables")
+    targets = target_tables(read_table(spark, base_dir, "handler_registry"))
+    judged = outcomes(spark, base_dir, M.routed_bodies())
+    counts = spark.createDataFrame([], "route_name string, target_table string, accepted boolean, rows long")
+    for route, rows in M.dispatch(judged, {r: f for r, f in HANDLERS.items() if r in targets}).items():
+        path = f"{out}/{targets[route]}"
+        rows = rows.withColumn("accepted", F.col(REQUIRED_FIELDS[route]).isNotNull())
+        rows.write.mode("append").partitionBy("accepted").parquet(path)
+        counts = counts.unionByName(
+            spark.read.schema(rows.schema).parquet(path).groupBy("accepted").agg(F.count(F.lit(1)).alias("rows"))
+            .withColumns({"route_name": F.lit(route), "target_table": F.lit(targets[route])}))
+    return counts
+
+
 def sale_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed sale headers of routed Sale messages, written to the Sale target table."""
-    out = f"{work_dir(spark, 'sale_payloads')}/pos_sales_messages"
+    # Without an enabled Sale handler no message is routed, and the table stays empty.
+    name = target_tables(read_table(spark, base_dir, "handler_registry")).get("Sale", "sale")
+    out = f"{work_dir(spark, 'sale_payloads')}/{name}"
     save_sale(routed_messages_of(spark, base_dir, "Sale")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -190,8 +220,8 @@ def stock_count_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refunds_from_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refund requests recovered from messages whose route had no enabled handler."""
-    dead = outcomes(spark, base_dir).filter(
-        (F.col("outcome") == "no_handler") & (F.col("route") == "Refund"))
+    refunds = (F.col("outcome_alone") == "no_handler") & (F.col("route") == "Refund")
+    dead = outcomes(spark, base_dir, refunds).filter(refunds & (F.col("outcome") == "no_handler"))
     return save_refund(dead).select("seq", "device_id", "sale_id", "cents", "reason")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.periods import micros
 from tessera.operators import messages as M
 from tessera.operators.tables import broadcast_if_small
 from tessera.session import work_dir
@@ -23,9 +24,10 @@ def queue(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "queue_messages")
 
 
-def outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+def outcomes(spark: SparkSession, base_dir: str, bodies: Column | None = None) -> DataFrame:
     """Every distinct message with its parsed fields and final outcome."""
-    return M.message_outcomes(queue(spark, base_dir), read_table(spark, base_dir, "handler_registry"))
+    return M.message_outcomes(queue(spark, base_dir), read_table(spark, base_dir, "handler_registry"),
+                              bodies=bodies)
 
 
 def read_queue_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +126,7 @@ def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     """One dead letter per failed message, appended to a table that is never overwritten."""
     out = f"{work_dir(spark, 'dead_letters')}/dead_letters"
-    M.dead_letters(outcomes(spark, base_dir)).write.mode("append").parquet(out)
+    M.dead_letters(outcomes(spark, base_dir, M.failed_bodies())).write.mode("append").parquet(out)
     return spark.read.schema(M.DEAD_LETTER_SCHEMA).parquet(out)
 
 
@@ -136,7 +138,7 @@ def dispatch_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     those tables.
     """
     out = f"{work_dir(spark, 'dispatch_routes')}/routes"
-    (M.routed_messages(outcomes(spark, base_dir))
+    (M.routed_messages(outcomes(spark, base_dir, M.routed_bodies()))
      .select("target_table", "route", "seq", "conversation_id", "device_id", "body")
      .write.mode("overwrite").partitionBy("target_table").parquet(out))
     schema = T.StructType([T.StructField("route", T.StringType()),
@@ -164,11 +166,6 @@ def _distinct_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.dedupe_messages(queue(spark, base_dir))
 
 
-def _micros(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.unix_micros(col.cast("timestamp"))
-
-
 def _seq_block_width(df: DataFrame, rows_per_block: int = 100_000) -> int:
     """Width of ``seq`` ranges holding about ``rows_per_block`` rows on average."""
     r = df.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
@@ -190,7 +187,7 @@ def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = _distinct_queue(spark, base_dir).select("conversation_id", "seq", "enqueued_at")
     width = _seq_block_width(msgs)
     b = msgs.withColumn("blk", F.floor(F.col("seq") / F.lit(width)).cast("long")).withColumn(
-        "t", _micros("enqueued_at"))
+        "t", micros("enqueued_at"))
     in_blk = Window.partitionBy("conversation_id", "blk").orderBy(F.col("seq").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     summary = b.groupBy("conversation_id", "blk").agg(F.min("t").alias("blk_min"))
@@ -290,7 +287,7 @@ def conversation_durations(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.min("enqueued_at").alias("first_at"), F.max("enqueued_at").alias("last_at"),
                  F.count(F.lit(1)).alias("messages"),
                  F.count_distinct("device_id").alias("devices"))
-            .withColumn("span_seconds", (_micros("last_at") - _micros("first_at")) / 1e6)
+            .withColumn("span_seconds", (micros("last_at") - micros("first_at")) / 1e6)
             .select("conversation_id", "first_at", "last_at", "span_seconds", "messages",
                     "devices"))
 
@@ -301,7 +298,7 @@ def route_volume_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return (o.groupBy(F.to_date("enqueued_at").alias("day"), "route")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_distinct("device_id").alias("devices"),
-                 F.sum(F.length("body")).cast("long").alias("bytes")))
+                 F.sum("body_chars").cast("long").alias("bytes")))
 
 
 def hot_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -338,7 +335,7 @@ def _bursts(routed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     hour_us = 3_600_000_000
     gap_us = gap_minutes * 60_000_000
     r = (routed.select("device_id", "seq", "enqueued_at")
-         .withColumn("t", _micros("enqueued_at"))
+         .withColumn("t", micros("enqueued_at"))
          .withColumn("hr", F.floor(F.col("t") / hour_us)))
     in_hr = Window.partitionBy("device_id", "hr").orderBy("t", "seq")
     r = r.withColumn("prev_t", F.lag("t").over(in_hr))
@@ -395,7 +392,7 @@ def approx_top_devices_by_messages(spark: SparkSession, base_dir: str) -> DataFr
 def approx_body_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 95th and 99.9th percentile body length per route."""
     o = outcomes(spark, base_dir).filter(F.col("outcome") == "routed")
-    n = F.length("body")
+    n = F.col("body_chars")
     q = F.percentile_approx(n, [0.5, 0.95, 0.999], QUANTILE_ACCURACY)
     return (o.groupBy("route").agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"),
                                    F.max(n).alias("max_chars"))

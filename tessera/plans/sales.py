@@ -96,10 +96,6 @@ def approx_sale_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFram
                     F.col("_q")[2].alias("p99")))
 
 
-def _seconds(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp"))
-
-
 def session_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of sessions of one device whose ``[created_on, closed_on)`` spans share time.
 
@@ -125,7 +121,7 @@ def session_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.select(
         F.col("a_device_id").alias("device_id"), F.col("a_session_id").alias("session_a"),
         F.col("b_session_id").alias("session_b"),
-        ((_seconds(earlier_end) - _seconds(later_start)) / 1_000_000).cast("long")
+        ((P.micros(earlier_end) - P.micros(later_start)) / 1_000_000).cast("long")
         .alias("overlap_seconds"))
 
 

@@ -185,8 +185,7 @@ def sessions_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     names = F.broadcast(table.periods(spark).select("period_start", "period_name"))
     closed_ok = F.col("closed_on") >= F.col("created_on")
-    minutes = (F.unix_micros(F.col("closed_on").cast("timestamp"))
-               - F.unix_micros(F.col("created_on").cast("timestamp"))) / 60e6
+    minutes = (P.micros("closed_on") - P.micros("created_on")) / 60e6
     return (table.read(spark).join(names, "period_start")
             .groupBy("period_name")
             .agg(F.count(F.lit(1)).alias("sessions"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tessera.operators import messages as M
 from tessera.plans import backfill as B
 from tessera.plans import queue as Q
-from tessera.sources.tables import read_table
+from tessera.session import work_dir
+from tessera.sources.tables import POS_SALES, read_table
 
 
 def test_backfill_equals_routed_outcomes(spark, sf_dir):
@@ -38,10 +39,8 @@ def test_dead_letter_replay_matches_rejudging(spark, sf_dir):
 def test_sales_into_periods(spark, sf_dir):
     rows = B.ingest_sales_into_periods(spark, sf_dir).collect()
     assert len({r["sale_id"] for r in rows}) == len(rows)
-    assert {r["status"] for r in rows} <= {"appended", "no_period", "duplicate_key"}
     for r in rows:
-        if r["status"] == "appended":
-            assert r["period_name"] is not None and r["created_on"] is not None
+        if r["status"] in ("appended", "replaced"):
             _, year, first, last = r["period_name"].rsplit("_", 3)
             y, m1, m2 = int(year), int(first), int(last)
             start = dt.datetime(y, m1, 1)
@@ -49,4 +48,27 @@ def test_sales_into_periods(spark, sf_dir):
             end = dt.datetime(end_year + m2 // 12, m2 % 12 + 1, 1)
             assert start <= r["created_on"] < end
         else:
-            assert r["period_name"] is None
+            assert r["status"] in ("no_period", "implausible_time") and r["period_name"] is None
+
+
+def test_reported_sale_replaces_the_stored_one(spark):
+    day = dt.datetime(2024, 1, 10)
+    stored = spark.createDataFrame(
+        [(1, 7, 1, 1, day, 100, "EUR", "CARD", 1, "s", day), (2, 7, 1, 1, day, 200, "EUR", "CARD", 1, "s", day),
+         (3, 7, 1, 1, day, 300, "EUR", "CARD", 1, "s", day)], POS_SALES)
+    late = dt.datetime(2024, 8, 1)
+    reported = spark.createDataFrame(
+        [(1, 7, 1, day, 150, "CASH", 1, late), (2, 7, 1, dt.datetime(9999, 1, 1), 250, "CASH", 1, late),
+         (4, 7, 1, late, 400, "CASH", 1, late), (5, 7, 1, None, 500, "CASH", 1, late)],
+        "sale_id long, device_id long, session_id long, created_on timestamp_ntz, amount_cents long, "
+        "payment_method string, line_count int, enqueued_at timestamp_ntz")
+    control = spark.createDataFrame([("pos_sales", dt.datetime(2024, 6, 30))], "view_name string, last_date timestamp_ntz")
+    periods = spark.createDataFrame([("pos_sales", "pos_sales_2024_01_06", dt.date(2024, 1, 1), dt.date(2024, 7, 1))],
+                                    "view_name string, period_name string, period_start date, period_end_excl date")
+    out = work_dir(spark, "load_sales")
+    got = {r["sale_id"]: r["status"] for r in B.load_sales(stored, reported, control, periods, out).collect()}
+    assert got == {1: "replaced", 2: "implausible_time", 4: "appended", 5: "no_period"}
+    view = sorted((r["sale_id"], r["amount_cents"], r["period_start"].month)
+                  for r in spark.read.parquet(f"{out}/pos_sales").collect())
+    assert view == [(1, 150, 1), (2, 200, 1), (3, 300, 1), (4, 400, 7)]
+    assert spark.read.parquet(f"{out}/view_periods").count() == 2

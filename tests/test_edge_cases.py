@@ -176,3 +176,29 @@ def test_split_that_covers_no_row(spark):
     table = split_table(rows, "quiet", "at", ["id"], 3, dt.datetime(2024, 1, 1), dt.datetime(2024, 12, 31),
                         work_dir(spark, "quiet"))
     assert [r.row_count for r in spark.read.parquet(table.periods_path).collect()] == [0, 0, 0, 0]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from tessera.functions.periods import micros
+    from tessera.plans.payloads import as_timestamp
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # 02:30 does not exist there on that day
+    try:
+        at = as_timestamp(F.col("t"))
+        rows = spark.createDataFrame([("2024-03-31T02:30:00",), ("2024-02-30T00:00:00",), ("1969-12-31T23:59:59",)], "t string")
+        got = [tuple(r) for r in rows.select(at.cast("string"), micros(at)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [("2024-03-31 02:30:00", 1711852200000000), (None, None), ("1969-12-31 23:59:59", -1000000)]
+
+
+def test_outcomes_store_only_the_bodies_asked_for(spark):
+    q = spark.createDataFrame([("c", 1, T(2024, 1, 1), "device_data", "<Data><S/></Data>"),
+                               ("d", 2, T(2024, 1, 1), "device_data", "no xml")],
+                              "conversation_id string, seq bigint, enqueued_at timestamp_ntz, "
+                              "message_type string, body string")
+    reg = spark.createDataFrame([("S", "h", "t", True)],
+                                "route_name string, handler_name string, target_table string, enabled boolean")
+    assert "body" not in M.message_outcomes(q, reg).columns
+    some = M.message_outcomes(q, reg, bodies=M.failed_bodies())
+    assert {r["seq"]: r["body"] for r in some.collect()} == {1: None, 2: "no xml"}

@@ -162,3 +162,14 @@ def test_shift_cash_reconcile(spark, sf_dir, oracle):
     for k, row in got.items():
         assert row["reported_cash_cents"] == reported.get(k)
         assert row["table_cash_cents"] == table.get(k)
+
+
+def test_handler_tables_hold_every_routed_message(spark, sf_dir):
+    from tessera.plans import payloads, queue
+    stored = {}
+    for r in payloads.handler_tables(spark, sf_dir).collect():
+        stored[r["route_name"]] = stored.get(r["route_name"], 0) + r["rows"]
+    routed = {r["route"]: r["count"] for r in queue.outcomes(spark, sf_dir).filter("outcome = 'routed'")
+              .groupBy("route").count().collect()}
+    del stored["StockCount"], routed["StockCount"]  # one row per counted item
+    assert stored == routed

@@ -5,7 +5,9 @@ vector gets edges to near vectors, pruned so that no edge leads where a shorter
 one already goes.  The edges of all shards are united per vector.  Each vector is
 then searched for from the shard's medoid: greedily until it can get no nearer,
 and on through all vectors within the wanted similarity.  Pairs found are verified
-by their cosine in double precision.  Equal vectors stand for each other.
+by their cosine in double precision.  Each shard counts its links and groups its
+vectors itself, so what leaves it grows with its vectors, not with their pairs.
+Equal vectors stand for each other.
 """
 
 from __future__ import annotations
@@ -101,8 +103,19 @@ def search(vectors: np.ndarray, edges: np.ndarray, least: float) -> tuple[np.nda
     return np.concatenate([q for q, _ in found]), np.concatenate([f for _, f in found])
 
 
+def roots(link: np.ndarray) -> np.ndarray:
+    """The first row that each row of a symmetric link matrix is connected with."""
+    root, open_ = np.arange(len(link)), link.any(1)
+    for first in range(len(link)):
+        front = np.arange(first, first + open_[first])
+        while len(front):
+            root[front], open_[front] = first, False
+            front = np.flatnonzero(link[front].any(0) & open_)
+    return root
+
+
 def _shards(vectors: DataFrame) -> DataFrame:
-    """Deal vectors (``node``, ``group``, ``x``) to overlapping shards of bounded size."""
+    """Deal vectors (``node``, ``group``, ``x``, ``copies``) to overlapping shards of bounded size."""
     @F.pandas_udf("array<int>")
     def nearest(x: pd.Series, centres: pd.Series) -> pd.Series:
         return pd.Series([[0] if c is None or not len(c) else
@@ -117,21 +130,26 @@ def _shards(vectors: DataFrame) -> DataFrame:
         parts = F.least(F.lit(CENTRES), F.ceil(F.col("n") * 2 * OVERLAP / SHARD_ROWS))
         centres = dealt.join(sizes, "shard").filter(share * F.col("n") < parts).groupBy("shard").agg(F.collect_list("x").alias("centres"))
         dealt = stored(dealt.join(centres, "shard", "left").withColumn("part", F.explode_outer(nearest("x", "centres")))
-                       .select("node", "group", "x", F.when(F.col("centres").isNull(), F.col("shard")).otherwise(
+                       .select("node", "group", "x", "copies", F.when(F.col("centres").isNull(), F.col("shard")).otherwise(
                            F.concat_ws("/", "shard", "part")).alias("shard")), "vector-shards")
     return dealt
 
 
-def near_pairs(vectors: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct vectors with a cosine of at least ``least``."""
+def near_links(vectors: DataFrame, least: float) -> DataFrame:
+    """What each shard finds out about its vectors that have links, of a cosine of at least ``least``.
+
+    ``linked`` counts the copies of the vectors linked with ``node``; a pair that
+    shares several shards counts in the first of them, so the sum over all shards
+    is right.  ``root`` is the smallest node that links in this shard lead to.
+    """
     dealt = stored(_shards(vectors), "vector-shards")
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         nodes = rows["node"].to_numpy()
         if len(nodes) < 2:
-            return pd.DataFrame({"node": nodes, "edges": [[] for _ in nodes]})
+            return pd.DataFrame({"node": nodes, "shard": rows["shard"], "edges": [[] for _ in nodes]})
         edges = prune(np.stack(rows["x"].to_numpy()))
-        return pd.DataFrame({"node": nodes, "edges": [nodes[e] for e in edges]})
+        return pd.DataFrame({"node": nodes, "shard": rows["shard"], "edges": [nodes[e] for e in edges]})
 
     def look(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node")
@@ -152,13 +170,24 @@ def near_pairs(vectors: DataFrame, least: float) -> DataFrame:
         edges = np.repeat(np.arange(len(nodes))[:, None], MOST_EDGES, 1)
         edges[one, nth] = two
         q, f = search(x, edges, least)
-        keep = q != f
-        a, b = nodes[q[keep]], nodes[f[keep]]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-    edges = (dealt.groupBy("shard").applyInPandas(build, "node long, edges array<long>")
-             .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges")))
-    return (dealt.join(edges, "node").groupBy("shard").applyInPandas(look, "a long, b long").distinct())
+        link = np.zeros((len(nodes), len(nodes)), bool)
+        link[q, f] = link[f, q] = True
+        np.fill_diagonal(link, False)
+        root, some = nodes[roots(link)], link.any(1)
+        earlier = [[s for s in shards if s < rows["shard"].iloc[0]] for shards in rows["shards"]]
+        column = {s: i for i, s in enumerate(sorted({s for shards in earlier for s in shards}))}
+        member = np.zeros((len(nodes), len(column)), np.float32)
+        for i, shards in enumerate(earlier):
+            member[i, [column[s] for s in shards]] = 1
+        link &= member @ member.T == 0  # the others count in an earlier shard
+        copies = rows["copies"].to_numpy()
+        linked = np.array([copies[row].sum() for row in link], np.int64)
+        return pd.DataFrame({"node": nodes, "root": root, "linked": linked})[some]
+
+    edges = (dealt.groupBy("shard").applyInPandas(build, "node long, shard string, edges array<long>")
+             .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"),
+                                  F.collect_set("shard").alias("shards")))
+    return dealt.join(edges, "node").groupBy("shard").applyInPandas(look, "node long, root long, linked long")
 
 
 def usable(v: Column) -> Column:
@@ -182,10 +211,9 @@ def embedding_groups(table: DataFrame, least: float = 0.98, id_col: str = "vec_i
         usable(v) & F.col(label_col).isNotNull(), F.transform(v, lambda x: x / norm)).alias("x")), "vectors")
     valid = rows.filter("x IS NOT NULL")
     classes = stored(valid.groupBy("group", "x").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("copies")), "vector-classes")
-    pairs = stored(near_pairs(classes.select(F.col("first").alias("node"), "group", "x"), least), "vector-links")
-    copies = classes.select(F.col("first").alias("b"), "copies")
-    ends = pairs.union(pairs.select("b", "a"))
-    links = ends.join(copies, "b").groupBy("a").agg(F.sum("copies").alias("linked"))
+    found = stored(near_links(classes.select(F.col("first").alias("node"), "group", "x", "copies"), least), "vector-links")
+    links = found.groupBy(F.col("node").alias("a")).agg(F.sum("linked").alias("linked"))
+    pairs = found.filter("root < node").select(F.col("root").alias("a"), F.col("node").alias("b")).distinct()
     groups = (classes.join(links, F.col("first") == F.col("a"), "left")
               .join(components(pairs), F.col("first") == F.col("node"), "left")
               .select("group", "x", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

@@ -154,26 +154,32 @@ class BytePairEncoder:
         for part in slices(texts, 1_000_000):
             if len(self.spaced) + len(self.plain) > MAX_CACHED:
                 self._forget()
-            # A single space between other characters always starts a pre-token, so texts are
-            # cut there and the parts looked up; other white space is left to the pattern.
-            cut = [self._normal(t).split(" ") if t else [""] for t in part]
-            tails = [c[1:] for c in cut]
-            new = set().union(*tails).difference(self.spaced)
-            self._learn(self.spaced, new, " ")
-            self._learn(self.plain, {c[0] for c in cut}.difference(self.plain))
-            if self.keeps_space:
-                self.unsafe |= {s for s in new if s[0].isspace() or s[-1].isspace()}
-            for text, (head, *_), tail in zip(part, cut, tails):
-                if text and any(s in text for s in self.special):
-                    out.append(b"".join([self.special.get(p) or self.encode([p])[0]
-                                         for p in self.split_special(text)]))
-                elif tail and self.keeps_space and (
-                        head[-1:].isspace() or not head or not self.unsafe.isdisjoint(tail)):
-                    words = self.pretokens(self._normal(text))
-                    self._learn(self.plain, set(words).difference(self.plain))
-                    out.append(b"".join(map(self.plain.__getitem__, words)))
-                else:
-                    out.append(self.plain[head] + b"".join(map(self.spaced.__getitem__, tail)))
+            out += self._encode_part(part)
+        return out
+
+    def _encode_part(self, part: list) -> list[bytes]:
+        """Encode texts together.  Forgets nothing, as texts still to come rely on what was learned."""
+        out = []
+        # A single space between other characters always starts a pre-token, so texts are
+        # cut there and the parts looked up; other white space is left to the pattern.
+        cut = [self._normal(t).split(" ") if t else [""] for t in part]
+        tails = [c[1:] for c in cut]
+        new = set().union(*tails).difference(self.spaced)
+        self._learn(self.spaced, new, " ")
+        self._learn(self.plain, {c[0] for c in cut}.difference(self.plain))
+        if self.keeps_space:
+            self.unsafe |= {s for s in new if s[0].isspace() or s[-1].isspace()}
+        for text, (head, *_), tail in zip(part, cut, tails):
+            if text and any(s in text for s in self.special):
+                out.append(b"".join([self.special.get(p) or self._encode_part([p])[0]
+                                     for p in self.split_special(text)]))
+            elif tail and self.keeps_space and (
+                    head[-1:].isspace() or not head or not self.unsafe.isdisjoint(tail)):
+                words = self.pretokens(self._normal(text))
+                self._learn(self.plain, set(words).difference(self.plain))
+                out.append(b"".join(map(self.plain.__getitem__, words)))
+            else:
+                out.append(self.plain[head] + b"".join(map(self.spaced.__getitem__, tail)))
         return out
 
     def decode(self, ids: bytes) -> str:

@@ -36,6 +36,15 @@ def test_encoding_equals_the_library(name):
     assert [np.frombuffer(i, "<u4").tolist() for i in coder.encode(TEXTS)] == [w.ids for w in want]
 
 
+def test_special_strings_do_not_empty_a_full_cache(monkeypatch):
+    coder = bpe.BytePairEncoder(bpe.read_tokenizer("byte_bpe_50k.json"))
+    texts = ["before<|endoftext|>after it", "words of the next text"]  # made up for the test
+    want = [coder.encode([t])[0] for t in texts]
+    coder._forget()
+    monkeypatch.setattr(bpe, "MAX_CACHED", 5)
+    assert coder.encode(texts) == want
+
+
 def test_round_trip_keeps_texts(docs, empty):
     spec = bpe.read_tokenizer("byte_bpe_50k.json")
     assert {r.doc_id: r.decoded for r in bpe.round_trip(docs, spec).collect()} == {i: t or "" for i, t in enumerate(TEXTS)}

@@ -1,14 +1,18 @@
-"""Near-duplicate passages by compact windows.
-
-A text is a sequence of word 5-grams.  For one hash function, all subsequences
-whose lowest hash is that of the same 5-gram form a compact window; splitting the
-text at its lowest hash, and both sides again (a Cartesian tree), gives the few
-windows that hold passages of the wanted length.  Passages that are nearly equal
-share most of their lowest hashes.  Texts whose windows meet at the same place
-under enough hash functions are compared 5-gram by 5-gram there.
-
-Texts that share a passage are compared in a chain, each with the one before it
-by id, so that a passage in many texts costs one comparison a text.
+"""Near-duplicate passages by the word sequences they must share.
+
+A text is a sequence of word 5-grams.  Two passages of 50 words or more that are
+80 percent similar have 20 5-grams in a row in common, so they share a key: the
+lowest-hashed of every few neighbouring sequences of ten 5-grams.  Texts with the
+same key are linked in a chain, each with the one before it by id, so that a
+passage in many texts costs one comparison a text.
+
+Part of a passage may be a notice that many other texts carry, which then stand
+between two texts in the chain.  So where a key occurs three times or more, texts are
+also linked by longer keys: each sequence as long as the shortest passage, which only
+texts that share a passage have in common, and each two keys that lie close together,
+for passages with a change between them.  Where the surroundings of a key equal those
+of the one before it, in the same text or another, none are needed: that one stands
+for both.  Linked texts are compared 5-gram by 5-gram.
 """
 
 from __future__ import annotations
@@ -22,27 +26,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.shingles import WordCodes, mix, ngrams
-from tessera.llm.suffix_dedup import _signed, _with_neighbours
+from tessera.llm.suffix_dedup import _signed
 from tessera.llm.texts import documents, slices, stored
 
-HASHES = 4
-AGREE = 2  # hash functions that must place two passages together
+RUN = 10  # 5-grams of a key
+REACH = 11  # neighbouring sequences of which the lowest-hashed is a key
 GAP = 12  # 5-grams that may differ in a row inside a passage; two changed words make ten
 
 
-def compact_windows(hashes: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """(from, place of the lowest hash, to) of all windows of at least ``least`` places."""
-    out, todo = [], [(0, len(hashes))]
-    while todo:
-        a, b = todo.pop()
-        if b - a >= least:
-            c = a + int(hashes[a:b].argmin())
-            out.append((a, c, b))
-            todo += [(a, c), (c + 1, b)]
-    return out
+def _lowest(runs: np.ndarray) -> np.ndarray:
+    """For each few neighbouring sequences, the place of the lowest-hashed."""
+    near = np.lib.stride_tricks.sliding_window_view(runs, min(REACH, len(runs)))
+    return near.argmin(axis=1) + np.arange(len(near))
+
+
+def longer_keys(grams: np.ndarray, place: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and codes of the longer keys of one text; ``place`` has its sorted open keys."""
+    runs = ngrams(grams, RUN)
+    is_open = np.zeros(len(runs), bool)
+    is_open[place] = True
+    # A sequence with a key that is not open is linked there.  Only keys that the sequence
+    # itself decides count, as these are the same in every text that holds it.
+    closed = np.append(0, np.cumsum(~is_open[_lowest(runs)]))
+    inside = max(least - RUN - REACH + 2, 1)
+    whole = np.flatnonzero(closed[inside:] == closed[:-inside])[:len(grams) - least + 1]
+    places, codes, runs = [whole], [ngrams(grams, least)[whole]], runs[place]
+    for k in range(1, len(place)):
+        close = np.flatnonzero(place[k:] - place[:-k] <= least)
+        if not len(close):
+            break
+        places.append(place[close])
+        codes.append(mix(runs[close] + mix(runs[close + k])))
+    code, first = np.unique(np.concatenate(codes), return_index=True)  # once a text, as texts are linked
+    return np.concatenate(places)[first], code
 
 
-def _window_rows(n: int, least: int):
+def _batch(rows: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names=["code", "doc", "place", "around"])
+
+
+def _key_rows(n: int, least: int):
+    """The keys of each text, with a code of all passages of the least length around each."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordCodes()
         for batch in batches:
@@ -53,45 +77,80 @@ def _window_rows(n: int, least: int):
                 out = []
                 for k in range(len(part)):
                     grams = ngrams(words[starts[k]:starts[k + 1]], n)
-                    for h in range(HASHES if len(grams) >= least else 0):
-                        low = mix(grams + np.uint64(h * 0x9E3779B9 + 1))
-                        w = np.array(compact_windows(low, least), np.int64)
-                        out.append((_signed(low[w[:, 1]]), np.full(len(w), docs[done + k]), w[:, 1], w[:, 0], w[:, 2], np.full(len(w), h)))
+                    if len(grams) >= least:
+                        runs = ngrams(grams, RUN)
+                        place = np.unique(_lowest(runs))
+                        total = np.append(np.uint64(0), np.cumsum(grams * coder.power[:len(grams)]))
+                        a, b = np.maximum(place - max(least - RUN, 0), 0), np.minimum(place + least, len(grams))
+                        around = mix((total[b] - total[a]) * coder.inverse[a] + (place - a).astype(np.uint64))
+                        out.append((_signed(runs[place]), np.full(len(place), docs[done + k]), place.astype(np.int32), _signed(around)))
                 done += len(part)
                 if out:
-                    c = [np.concatenate(x) for x in zip(*out)]
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in c[:2]] + [pa.array(x.astype(np.int32)) for x in c[2:]],
-                                                     names=["code", "doc", "place", "begin", "stop", "hash"])
+                    yield _batch(out)
     return apply
 
 
+def _longer_key_rows(n: int, least: int):
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = WordCodes()
+        for batch in batches:
+            for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+                place, code = longer_keys(ngrams(coder([text])[0], n), np.sort(places), least)
+                yield _batch([(_signed(code), np.full(len(code), doc), place.astype(np.int32), np.zeros(len(code), np.int64))])
+    return apply
+
+
+def _with_two_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], int, int]]:
+    """Columns of each batch with two rows of its neighbours on each side; own rows are [from, to)."""
+    held, begun = None, 0
+    for batch in batches:
+        rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        held = rows if held is None else [np.append(h, r) for h, r in zip(held, rows)]
+        end = len(held[0]) - 2
+        if end > begun:
+            yield held, begun, end
+            first = max(end - 2, 0)
+            held, begun = [h[first:] for h in held], end - first
+    if held is not None and begun < len(held[0]):
+        yield held, begun, len(held[0])
+
+
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows sorted by code and text, each paired with the one before it of the same code."""
-    for (code, doc, place, begin, stop, hashed), a, b in _with_neighbours(batches):
-        at = np.arange(max(a, 1), b)
-        at = at[(code[at] == code[at - 1]) & (doc[at] != doc[at - 1])]
-        before = np.minimum(place[at] - begin[at], place[at - 1] - begin[at - 1])
-        after = np.minimum(stop[at] - place[at], stop[at - 1] - place[at - 1])
+    """Keys sorted by code and text, each with the one before it if that is of another text.
+
+    A key is open if its code occurs three times or more and its surroundings differ
+    from those of the one before it.
+    """
+    for (code, doc, place, around), a, b in _with_two_neighbours(batches):
+        same = np.concatenate([[False, False], code[1:] == code[:-1], [False, False]])  # same[i + 1]: rows i - 1 and i
+        before, after = same[1:-2], same[2:-1]
+        often = (before & after) | (before & same[:-3]) | (after & same[3:])
+        is_open = often & ~(before & np.append(False, around[1:] == around[:-1]))
+        linked = before & np.append(False, doc[1:] != doc[:-1])
+        at = np.flatnonzero(linked | is_open)
+        at = at[(at >= a) & (at < b)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (doc[at], doc[at - 1], place[at] - before, place[at] + after, place[at] - place[at - 1], hashed[at])],
-            names=["a", "b", "begin", "stop", "shift", "hash"])
+            [pa.array(doc[at]), pa.array(place[at]), pa.array(doc[at - 1], mask=~linked[at]), pa.array(place[at] - place[at - 1]), pa.array(is_open[at])],
+            names=["a", "place", "b", "shift", "open"])
+
 
+def _linked(rows: DataFrame) -> DataFrame:
+    return (rows.repartition("code").sortWithinPartitions("code", "doc", "place")
+            .mapInArrow(_chain, "a long, place int, b long, shift int, open boolean"))
 
-def regions(begin: list, stop: list, shift: list, hashed: list, least: int) -> list[dict]:
-    """Join the places where two texts meet; keep joined places that enough hash functions agree on."""
-    out, last, seen = [], None, set()
-    for a, b, s, h in sorted(zip(begin, stop, shift, hashed)):
-        if last and a <= last["stop"]:
-            last["stop"] = max(last["stop"], b)
+
+def regions(place: list, shift: list, least: int) -> list[dict]:
+    """Where two texts may share passages: the surroundings of the places where they meet, joined."""
+    out: list[dict] = []
+    for p, s in sorted(zip(place, shift)):
+        a, b = p - least, p + 2 * least
+        if out and a <= out[-1]["stop"]:
+            last = out[-1]
+            last["stop"] = b
             last["low"], last["high"] = min(last["low"], a - s), max(last["high"], b - s)
         else:
-            if last and len(seen) >= AGREE:
-                out.append(last)
-            last, seen = {"begin": a, "stop": b, "low": a - s, "high": b - s}, set()
-        seen.add(h)
-    if last and len(seen) >= AGREE:
-        out.append(last)
-    return [r for r in out if r["stop"] - r["begin"] >= least]
+            out.append({"begin": a, "stop": b, "low": a - s, "high": b - s})
+    return out
 
 
 def matches(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> list[tuple[int, int, int, int, float]]:
@@ -128,16 +187,18 @@ def repeated_passages(docs: DataFrame, words: int = 50, percent: int = 80, n: in
     """
     least = words - n + 1
     ids = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    windows = ids.mapInArrow(_window_rows(n, least), "code long, doc long, place int, begin int, stop int, hash int")
-    met = (windows.repartition("code").sortWithinPartitions("code", "doc", "place")
-           .mapInArrow(_chain, "a long, b long, begin int, stop int, shift int, hash int"))
+    columns = "code long, doc long, place int, around long"
+    short = stored(_linked(ids.mapInArrow(_key_rows(n, least), columns)), "passage-keys")
+    recurring = short.filter("open").groupBy(F.col("a").alias("doc")).agg(F.collect_list("place").alias("places"))
+    longer = _linked(ids.join(recurring, "doc").select("doc", "text", "places").mapInArrow(_longer_key_rows(n, least), columns))
+    met = short.union(longer).filter("b IS NOT NULL")
 
     @F.udf("array<struct<begin: int, stop: int, low: int, high: int>>")
-    def joined(begin, stop, shift, hashed):
-        return regions(begin, stop, shift, hashed, least)
+    def joined(place, shift):
+        return regions(place, shift, least)
 
-    places = met.groupBy("a", "b").agg(*[F.collect_list(c).alias(c) for c in ("begin", "stop", "shift", "hash")])
-    found = stored(places.select("a", "b", F.explode_outer(joined("begin", "stop", "shift", "hash")).alias("r"))
+    places = met.groupBy("a", "b").agg(F.collect_list("place").alias("place"), F.collect_list("shift").alias("shift"))
+    found = stored(places.select("a", "b", F.explode_outer(joined("place", "shift")).alias("r"))
                    .filter("r IS NOT NULL").select("a", "b", "r.*"), "passages")
     sides = found.select(F.col("a").alias("doc"), F.struct("a", "b", "begin", F.lit(0).alias("side"), F.col("begin").alias("i"), F.col("stop").alias("j")).alias("w"))
     sides = sides.union(found.select("b", F.struct("a", "b", "begin", F.lit(1), "low", "high")))
@@ -150,7 +211,7 @@ def repeated_passages(docs: DataFrame, words: int = 50, percent: int = 80, n: in
                 grams = _signed(ngrams(coder([text])[0], n))
                 yield pa.RecordBatch.from_pylist(
                     [{"a": w["a"], "b": w["b"], "begin": w["begin"], "side": w["side"], "first": max(w["i"], 0),
-                      "grams": grams[max(w["i"], 0):w["j"]]} for w in asked], schema=rows)
+                      "grams": grams[max(w["i"], 0):max(w["j"], 0)]} for w in asked], schema=rows)
 
     rows = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("begin", pa.int32()), ("side", pa.int32()),
                       ("first", pa.int32()), ("grams", pa.list_(pa.int64()))])

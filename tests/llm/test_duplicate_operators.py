@@ -81,6 +81,19 @@ def test_planted_passages_are_found(spark):
     assert all((r.start, r.end, r.other_start, r.other_end) == (60, 130, 60, 130) for r in rows)
 
 
+def test_passages_that_hold_a_common_notice_are_found(spark):
+    rng = random.Random(8)
+    words = lambda n: [str(rng.randrange(10 ** 9)) for _ in range(n)]
+    notice, pairs = words(40), 20
+    texts = [[*words(30), *notice, *words(40)] for _ in range(400)]
+    for k in range(pairs):  # two texts far apart share the notice and ten words more
+        more = words(10)
+        for i in (k, 399 - k):
+            texts[i][70:80] = more
+    rows = passages.repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.other_id, r.start, r.end) for r in rows} == {(399 - k, k, 30, 80) for k in range(pairs)}
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(300, 16))

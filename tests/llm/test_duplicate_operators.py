@@ -94,6 +94,17 @@ def test_passages_that_hold_a_common_notice_are_found(spark):
     assert {(r.doc_id, r.other_id, r.start, r.end) for r in rows} == {(399 - k, k, 30, 80) for k in range(pairs)}
 
 
+def test_passages_at_the_limit_of_similarity_are_found(spark):
+    rng = random.Random(9)
+    words = lambda n: [str(rng.randrange(10 ** 9)) for _ in range(n)]
+    texts = []
+    for k in range(300):  # one changed word: 41 of 51 5-grams are common
+        passage = words(50)
+        texts += [[*words(30), *p, *words(30)] for p in (passage, [*passage[:25], "changed", *passage[26:]])]
+    rows = passages.repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.other_id) for r in rows} == {(2 * k + 1, 2 * k) for k in range(300)}
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(300, 16))

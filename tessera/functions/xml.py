@@ -18,6 +18,7 @@ Element names are compared by local name (prefix and namespace dropped).
 from __future__ import annotations
 
 import xml.parsers.expat as expat
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -311,12 +312,23 @@ INSPECT_TYPE = T.StructType([
 ])
 
 
-@F.pandas_udf(INSPECT_TYPE)
-def _inspect_udf(bodies: pd.Series) -> pd.DataFrame:
+def _parse_once(function: Callable[[pd.Series], pd.DataFrame], schema: T.StructType) -> Callable[[Column], Column]:
+    """A column function that parses every body exactly once.
+
+    Spark would move a filter on a parsed field below the parsing and so parse
+    twice; it leaves functions that it must not repeat where they are.
+    """
+    return F.pandas_udf(function, schema).asNondeterministic()
+
+
+def _inspect(bodies: pd.Series) -> pd.DataFrame:
     rows = [inspect_body(b) for b in bodies]
     return pd.DataFrame(rows, columns=["well_formed", "root", "device_text", "route"])
 
 
+_inspect_udf = _parse_once(_inspect, INSPECT_TYPE)
+
+
 def inspect_xml(body: Column | str) -> Column:
     """Struct ``<well_formed, root, device_text, route>`` for a body column."""
     return _inspect_udf(F.col(body) if isinstance(body, str) else body)
@@ -394,10 +406,9 @@ def payload_xml(body: Column | str, fields: list[str] = (), item_path: tuple = (
             row += [[it.get(f) for it in items] for f in item_fields]
         return row
 
-    @F.pandas_udf(rtype)
-    def _payload(bodies: pd.Series) -> pd.DataFrame:
+    def payloads(bodies: pd.Series) -> pd.DataFrame:
         rows = [one(b) for b in bodies]
         cols = {n: [None if r is None else r[i] for r in rows] for i, n in enumerate(names)}
         return pd.DataFrame(cols, columns=names)
 
-    return _payload(F.col(body) if isinstance(body, str) else body)
+    return _parse_once(payloads, rtype)(F.col(body) if isinstance(body, str) else body)

@@ -28,6 +28,8 @@ join partition when not.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +42,8 @@ DEVICE_DATA, BROKER_ERROR, END_DIALOG = "device_data", "broker_error", "end_dial
 DEFAULT_TYPES = {"device": DEVICE_DATA, "error": BROKER_ERROR, "end": END_DIALOG}
 
 FAILURES = ["malformed_xml", "bad_device_id", "no_payload", "no_handler"]
-TERMINAL = [END_DIALOG] + FAILURES
+HANDLER_FAILED = "handler_failed"  # only where handlers are run before conversations are closed
+TERMINAL = [END_DIALOG, *FAILURES, HANDLER_FAILED]
 OUTCOMES = ["routed", END_DIALOG, BROKER_ERROR, "ignored", "malformed_xml", "bad_device_id",
             "no_payload", "no_handler", "after_close"]
 
@@ -75,9 +78,9 @@ def persist(df: DataFrame, name: str) -> DataFrame:
 def dedupe_messages(df: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per ``seq``; replays are whole-row copies.
 
-    A map-side combined aggregation on ``seq``, which is close to unique, so
-    the shuffle is even.  ``with_copies`` adds how many stored rows had the
-    ``seq``.
+    Whole rows are shuffled and compared, so parse bodies and drop them first
+    where they are not returned.  ``with_copies`` adds how many stored rows had
+    the ``seq``.
     """
     if not with_copies:
         return df.distinct()  # a hash aggregation; by seq alone, whole messages would be sorted
@@ -200,18 +203,22 @@ def apply_closing(judged: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def message_outcomes(messages: DataFrame, registry: DataFrame, types: dict | None = None,
-                     bodies: Column | None = None) -> DataFrame:
+                     bodies: Column | None = None,
+                     check: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Outcome of every message with conversation closing applied.
 
     One row per distinct ``seq`` with the queue columns but ``body``, the length
     ``body_chars``, the parsed columns, ``device_id``, ``route``, ``handler_name``, ``target_table``,
     ``outcome_alone``, ``close_seq``, ``close_reason`` and ``outcome``.
     ``bodies`` asks for ``body`` too, on the messages where this condition over
-    the columns up to ``outcome_alone`` holds; elsewhere it is NULL.
+    the columns up to ``outcome_alone`` holds; elsewhere it is NULL.  ``check``
+    may change ``outcome_alone`` of the judged messages, whole bodies at hand,
+    before conversations are closed.
     """
-    # Removing replays first also spreads a queue of few files over the cores.
-    judged = judge_alone(dedupe_messages(messages), registry, types).withColumn("body_chars", F.length("body"))
+    judged = judge_alone(messages, registry, types).withColumn("body_chars", F.length("body"))
+    judged = judged if check is None else check(judged)
     judged = judged.drop("body") if bodies is None else judged.withColumn("body", F.when(bodies, F.col("body")))
+    judged = dedupe_messages(judged)  # replays go last, when few bodies are left to be moved
     # The closing branch and the main branch both need every judged message;
     # write the judgements once to the shared folder so each body is parsed once
     # and the closing branch reads only three columns.

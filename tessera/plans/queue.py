@@ -51,14 +51,13 @@ FROM queue_messages GROUP BY seq
 
 def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each device and broker-error body is one well-formed XML document."""
-    return M.validate_messages(M.dedupe_messages(queue(spark, base_dir))).select(
-        "seq", "message_type", "well_formed")
+    return M.dedupe_messages(M.validate_messages(queue(spark, base_dir)).select(
+        "seq", "message_type", "well_formed"))
 
 
 def classify_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kind of each distinct message by its exact type name."""
-    return M.classify_messages(M.dedupe_messages(queue(spark, base_dir))).select(
-        "seq", "message_type", "kind")
+    return M.classify_messages(M.dedupe_messages(queue(spark, base_dir).select("seq", "message_type")))
 
 
 CLASSIFY_MESSAGES_SQL = """
@@ -71,20 +70,20 @@ FROM queue_messages
 
 def extract_broker_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Code, description and formatted notice of every well-formed broker error."""
-    return M.broker_errors(M.dedupe_messages(queue(spark, base_dir))).select(
-        "seq", "conversation_id", "code", "description", "notice")
+    return M.dedupe_messages(M.broker_errors(queue(spark, base_dir)).select(
+        "seq", "conversation_id", "code", "description", "notice"))
 
 
 def shred_device_xml(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per element under the root ``Data`` and under its first ``Params``."""
-    dev = M.dedupe_messages(queue(spark, base_dir)).filter(
-        F.col("message_type") == M.DEVICE_DATA)
-    return M.shred_messages(dev).select("seq", "parent", "position", "local_name", "text")
+    dev = queue(spark, base_dir).filter(F.col("message_type") == M.DEVICE_DATA)
+    # Elements of one message differ in their place, so equal rows are replays.
+    return M.dedupe_messages(M.shred_messages(dev).select("seq", "parent", "position", "local_name", "text"))
 
 
 def _device_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (M.extract_device(M.inspect_messages(M.dedupe_messages(queue(spark, base_dir))))
-            .filter((F.col("kind") == M.DEVICE_DATA) & F.col("well_formed")))
+    docs = M.inspect_messages(queue(spark, base_dir)).filter((F.col("kind") == M.DEVICE_DATA) & F.col("well_formed"))
+    return M.extract_device(M.dedupe_messages(docs.select("seq", "device_text", "route")))
 
 
 def extract_device_id(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,10 +161,6 @@ def dispatch_routes(spark: SparkSession, base_dir: str) -> DataFrame:
                     "first_seq", "last_seq"))
 
 
-def _distinct_queue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.dedupe_messages(queue(spark, base_dir))
-
-
 def _seq_block_width(df: DataFrame, rows_per_block: int = 100_000) -> int:
     """Width of ``seq`` ranges holding about ``rows_per_block`` rows on average."""
     r = df.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
@@ -184,7 +179,7 @@ def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     overtaking messages of each late one arrived in ``[earliest, its own
     arrival)``; they are counted by a join on (conversation, arrival day).
     """
-    msgs = _distinct_queue(spark, base_dir).select("conversation_id", "seq", "enqueued_at")
+    msgs = M.dedupe_messages(queue(spark, base_dir).select("conversation_id", "seq", "enqueued_at"))
     width = _seq_block_width(msgs)
     b = msgs.withColumn("blk", F.floor(F.col("seq") / F.lit(width)).cast("long")).withColumn(
         "t", micros("enqueued_at"))
@@ -225,7 +220,7 @@ GROUP BY a.seq, a.conversation_id, a.enqueued_at
 
 def broker_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Broker errors per (code, description): messages, conversations, first and last."""
-    errs = M.broker_errors(_distinct_queue(spark, base_dir))
+    errs = M.dedupe_messages(M.broker_errors(queue(spark, base_dir)).drop("body"))
     return errs.groupBy("code", "description").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("conversation_id").alias("conversations"),

@@ -79,6 +79,8 @@ def route_to_periods(df: DataFrame, ts: str, months: int, start, end, table_name
     n = P.split_period_count(start_c, end_c, months)
     anchor = P.month_floor(start_c)
     k = P.split_period_of(ts, anchor, months, n)
+    if not keep_uncovered:  # on the raw column, so that the scan can skip
+        df = df.filter((F.col(ts) >= P.date_start(anchor)) & (F.col(ts) < P.date_start(F.add_months(anchor, n * months))))
     p_start = F.add_months(anchor, k * months)
     p_end = F.add_months(p_start, months)
     out = df.withColumns({

@@ -114,9 +114,12 @@ def extend_due_views(spark: SparkSession, base_dir: str) -> DataFrame:
                    .withColumn("_month", F.explode(F.sequence(
                        P.month_index("period_start"),
                        P.month_index(F.date_sub("period_end_excl", 1))))))
+        lo, hi = windows.agg(F.min("period_start"), F.max("period_end_excl")).first()
         windows = broadcast_if_small(windows, MAX_BROADCAST_PERIOD_DAYS)
-        rows = read_table(spark, base_dir, table).dropDuplicates()
         t = F.col("created_on")
+        # Only the due periods are read, and repeats removed among their rows.
+        rows = read_table(spark, base_dir, table).filter(
+            (t >= F.lit(lo).cast("timestamp_ntz")) & (t < F.lit(hi).cast("timestamp_ntz"))).dropDuplicates()
         pending = (rows.withColumn("_month", P.month_index("created_on"))
                    .join(windows, "_month")
                    .filter((t >= P.date_start("period_start"))

@@ -148,8 +148,3 @@ SELECT sale_id, created_on, amount_cents,
        s AS period_start
 FROM pos_sales JOIN p ON created_on >= CAST(s AS TIMESTAMP) AND created_on < CAST(e AS TIMESTAMP)
 """
-
-
-def as_datetime(v) -> dt.datetime:
-    """A date or datetime as a datetime (midnight for a date)."""
-    return v if isinstance(v, dt.datetime) else dt.datetime.combine(v, dt.time())

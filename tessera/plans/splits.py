@@ -156,20 +156,20 @@ def _log_refusal(spark: SparkSession, log_path: str, table: str, reason: str) ->
 def sales_revenue_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split the sales, read the slices back, and total them per period.
 
-    The slices are only read back here, so the split does not stop at
-    repeated slice keys; those are reported by the key-violation job.
+    A broken slice key refuses the split: no slice is written, the reason is
+    logged, and the same totals come from the unsplit table.
 
     One row per period holding a sale: distinct sales, revenue (refunds
     negative) and distinct devices.
     """
-    table = split_request(spark, base_dir, SALES_REQUEST_ID, "sales_revenue_by_period",
-                          check_key=False)
+    table = split_request(spark, base_dir, SALES_REQUEST_ID, "sales_revenue_by_period")
     if table is None:
-        schema = "period_name string, sales bigint, revenue_cents bigint, devices bigint"
-        return spark.createDataFrame([], schema)
-    names = F.broadcast(table.periods(spark).select("period_start", "period_name"))
-    return (table.read(spark).join(names, "period_start")
-            .groupBy("period_name")
+        req = _request(spark, base_dir, SALES_REQUEST_ID)
+        rows = route_to_periods(read_table(spark, base_dir, req["table_name"]), req["column_name"], req["months"],
+                                req["start_at"], req["end_at"], req["table_name"]).distinct()
+    else:
+        rows = table.read(spark).join(table.periods(spark).select("period_start", "period_name"), "period_start")
+    return (rows.groupBy("period_name")
             .agg(F.count(F.lit(1)).alias("sales"),
                  F.sum("amount_cents").alias("revenue_cents"),
                  F.count_distinct("device_id").alias("devices")))

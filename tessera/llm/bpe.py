@@ -9,7 +9,6 @@ pre-token, so common words are merged once per worker.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import unicodedata
@@ -19,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import documents, slices, text_column
+from tessera.llm.texts import documents, shared, slices, text_column
 
 # The split pattern that byte-level tokenizers use unless they name their own.
 BYTE_LEVEL_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -188,10 +187,9 @@ class BytePairEncoder:
         return b"".join(parts).decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=1)
 def shared_encoder(spec: str) -> BytePairEncoder:
-    """One encoder per worker process, so that tasks share what it has merged."""
-    return BytePairEncoder(spec)
+    """One encoder per worker process, so that tasks in a row share what it has merged."""
+    return shared(("encoder", hash(spec)), lambda: BytePairEncoder(spec))
 
 
 def round_trip(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

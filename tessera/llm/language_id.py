@@ -20,6 +20,7 @@ from tessera.llm.texts import bounded_sample, documents, text_column
 UNDETERMINED = "und"
 SAMPLE_ROWS = 300  # texts of each language that its dictionary is made from
 DICTIONARY_BYTES = 120_000
+EXCERPTS = 4  # pieces taken from a sampled text
 BLOCK = 12_000  # characters that are encoded at a time, so that long texts use the dictionary too
 MARGIN = 0.002  # the next language must need this much more for an answer to be accepted
 LEVEL = 6
@@ -29,15 +30,18 @@ def dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
                  key: str = "doc_id") -> dict[str, bytes]:
     """Raw dictionary text of each language, from a bounded sample of labelled rows.
 
-    Each sampled text gives an equal share of at most DICTIONARY_BYTES.  Rows
-    without text or language are left out.
+    The sampled texts of a language share DICTIONARY_BYTES evenly.  Each gives
+    EXCERPTS pieces from places all over it, so a shared opening teaches little.
+    Rows without text or language are left out.
     """
-    share = DICTIONARY_BYTES // SAMPLE_ROWS
     known = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    rows = bounded_sample(known.select(key, lang_col, F.substring(text_col, 1, share).alias("part")),
-                          lang_col, key, SAMPLE_ROWS).toPandas().sort_values(key)
-    return {str(lang): "\n".join(part["part"]).lower().encode()[:DICTIONARY_BYTES]
-            for lang, part in rows.groupby(lang_col)}
+    rows = bounded_sample(known.select(F.col(key).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")),
+                          "lang", "id", SAMPLE_ROWS)
+    size = f"CAST(ceil({DICTIONARY_BYTES // EXCERPTS} / least(stratum_rows, {SAMPLE_ROWS})) AS int)"
+    place = f"CAST(pmod(xxhash64(id, {{}}), greatest(length(text) - {size}, 0) + 1) AS int) + 1"
+    parts = F.concat_ws("\n", *[F.expr(f"substring(text, {place.format(k)}, {size})") for k in range(EXCERPTS)])
+    rows = rows.select("id", "lang", parts.alias("part")).toPandas().sort_values(["id", "part"])
+    return {str(lang): "\n".join(part["part"]).lower().encode()[:DICTIONARY_BYTES] for lang, part in rows.groupby("lang")}
 
 
 class LanguageModel:

@@ -29,7 +29,9 @@ from tessera.llm.bpe import read_tokenizer, shared_encoder
 from tessera.llm.texts import documents, stored, text_column
 
 CAPACITY = 4096
-GROUPS = 48  # rounded sizes; more of them pack tighter and take longer to plan
+# Rounded sizes, and the part of a sequence above which a length counts as large.  Which
+# pair packs tightest depends on the lengths, so each plan is made and the best one kept.
+GROUPINGS = [(160, 1 / 8), (300, 1 / 4), (600, 1 / 2)]
 SALTS = 64  # parts into which pieces of one length are ranked separately
 
 
@@ -52,8 +54,14 @@ def _configuration(sizes: list[int], left: list[int], capacity: int) -> dict[int
     return used
 
 
-def plan_packing(counts: dict[int, int], capacity: int = CAPACITY, groups: int = GROUPS) -> np.ndarray:
-    """Places for ``counts`` pieces of each length.
+def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
+    """The plan that needs the fewest sequences; see :func:`plan_grouped`."""
+    plans = [plan_grouped(counts, capacity, groups, int(capacity * part)) for groups, part in GROUPINGS]
+    return min(plans, key=lambda plan: (plan[:, 3] + plan[:, 4]).max(initial=0))
+
+
+def plan_grouped(counts: dict[int, int], capacity: int, groups: int, small: int) -> np.ndarray:
+    """Places for ``counts`` pieces of each length; lengths over ``small`` are grouped.
 
     Returns rows (length, first rank, pieces per sequence, first sequence,
     sequences, offset), sorted by length and rank: the pieces of that length
@@ -68,7 +76,7 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY, groups: int =
         places.append((length, rank[length], each, first, many, offset))
         rank[length] += each * many
 
-    large = [[n, counts[n]] for n in sorted(counts, reverse=True) if n > capacity // 8 and counts[n]]
+    large = [[n, counts[n]] for n in sorted(counts, reverse=True) if n > small and counts[n]]
     per_group = -(-sum(c for _, c in large) // groups) if large else 0
     sizes: list[int] = []
     members: list[list[list[int]]] = []  # of each group: [length, pieces left], longest first
@@ -105,7 +113,7 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY, groups: int =
                     members[i].pop(0)
             insort(open_runs, (capacity - offset, total, many))
             total, times = total + many, times - many
-    for length in sorted((n for n in counts if n <= capacity // 8), reverse=True):
+    for length in sorted((n for n in counts if n <= small), reverse=True):
         count = counts[length]
         while count:
             at = bisect_left(open_runs, (length, -1, -1))
@@ -157,10 +165,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, keys: tuple[str, ...] = ("
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
 
     Repeated rows each get a place of their own.  An empty table gives an empty
-    result.  ``pieces`` is read twice, so it should be a stored table.
+    result.  ``pieces`` is read several times, so it should be a stored table.
     """
+    # A full piece is a sequence of its own and needs no rank, however many there are.
+    full = pieces.filter(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     salt = F.pmod(F.xxhash64(*keys), F.lit(SALTS)).cast("int")
-    salted = pieces.withColumn("_salt", salt)
+    salted = pieces.filter(F.col("length") < capacity).withColumn("_salt", salt)
     parts = salted.groupBy("length", "_salt").agg(F.count(F.lit(1)).alias("n")).toPandas()
     parts = parts.sort_values(["length", "_salt"])  # at most capacity x SALTS rows
     before = parts.groupby("length")["n"].cumsum() - parts["n"]
@@ -183,7 +194,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, keys: tuple[str, ...] = ("
     # The spread column splits pieces of one length; ties in the keys are repeated rows.
     nth = F.expr(f"row_number() OVER (PARTITION BY length, _salt ORDER BY {', '.join(keys)})")
     placed = salted.withColumn("_place", locate("length", "_salt", nth))
-    return placed.select(*pieces.columns, "_place.*")
+    return placed.select(*pieces.columns, "_place.*").union(full)
 
 
 def pack_documents(docs: DataFrame, spec: str, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:

@@ -20,7 +20,7 @@ from tessera.llm.texts import bounded_sample, documents, text_column
 BITS = 20  # n-grams are hashed to this many bits
 LENGTHS = (4, 5, 6)  # in bytes of UTF-8
 SAMPLE_ROWS = 3_000  # labelled texts used for fitting, of each class
-SAMPLE_CHARS = 20_000  # longer texts are not used for fitting
+SAMPLE_CHARS = 10_000_000  # characters of these texts, of each class; fewer texts are taken where they are longer
 
 
 class Ngrams:
@@ -96,15 +96,18 @@ def fit(texts: list[str], toxic: np.ndarray, share: float | None = None,
 
 def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
           key: str = "doc_id") -> tuple[np.ndarray, float]:
-    """Fit on at most about SAMPLE_ROWS labelled texts of each class.
+    """Fit on a sample of labelled texts of each class, long ones included.
 
-    Rows without a label or text are left out.  The sample is chosen by id; only
+    It holds about SAMPLE_ROWS texts or SAMPLE_CHARS characters of a class,
+    whichever is less.  Rows without a label or text are left out.  The sample is chosen by id; only
     its texts are moved.
     """
     known = docs.select(key, F.length(text_col).alias("_size")).filter("_size IS NOT NULL").join(
         labels.filter(F.col(label_col).isin(0, 1)).select(key, label_col), key)
-    shares = {r[0]: r[1] for r in known.groupBy(label_col).count().collect()}
-    chosen = bounded_sample(known.filter(F.col("_size") <= SAMPLE_CHARS), label_col, key, SAMPLE_ROWS)
+    classes = {r[0]: (r[1], r[2]) for r in known.groupBy(label_col).agg(F.count("_size"), F.avg("_size")).collect()}
+    shares = {label: n for label, (n, _) in classes.items()}
+    rows = int(min([SAMPLE_ROWS, *(SAMPLE_CHARS / max(size, 1) for _, size in classes.values())]))
+    chosen = bounded_sample(known, label_col, key, max(rows, 1))
     chosen = docs.sparkSession.createDataFrame(chosen.select(key, label_col).toPandas(), f"{key} long, {label_col} int")
     rows = docs.select(key, text_col).join(F.broadcast(chosen), key).toPandas().sort_values(key)
     return fit(list(rows[text_col]), rows[label_col].to_numpy() == 1,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from bisect import bisect_left, insort
 
 import numpy as np
 import pytest
@@ -77,18 +78,32 @@ def test_packing_fills_sequences_without_gaps(docs, empty):
     assert packing.pack_documents(empty, spec).collect() == []
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_plan_places_every_piece_near_the_bound(seed):
-    rng = np.random.default_rng(seed)
-    counts = {int(n): int(rng.integers(1, 400)) for n in rng.integers(1, 4097, 300)}
+def best_fit(counts: dict[int, int], capacity: int = 4096) -> int:
+    """Sequences that plain best fit needs, longest pieces first, one piece at a time."""
+    room: list[int] = []  # left in each open sequence, sorted
+    total = 0
+    for length in sorted(counts, reverse=True):
+        for _ in range(counts[length]):
+            at = bisect_left(room, length)
+            left = room.pop(at) if at < len(room) else capacity
+            total += left == capacity
+            if left > length:
+                insort(room, left - length)
+    return total
+
+
+@pytest.mark.parametrize("draw", [
+    lambda r: np.exp(r.normal(6.8, 0.9, 20_000)), lambda r: r.integers(1, 4096, 20_000), lambda r: r.integers(900, 2500, 20_000),
+    lambda r: r.exponential(800, 20_000), lambda r: r.choice([1500, 1400, 1100, 2600, 700], 20_000), lambda r: np.ones(3), lambda r: np.ones(0)])
+def test_plan_places_every_piece_at_least_as_well_as_best_fit(draw):
+    lengths = np.clip(draw(np.random.default_rng(0)).astype(int), 1, 4095)
+    counts = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True))))
     plan = packing.plan_packing(counts)
     placed: dict[int, int] = {}
     for length, _, each, _, many, _ in plan.tolist():
         placed[length] = placed.get(length, 0) + each * many
     assert placed == counts
-    # No plan can do with less than the volume, or put two pieces over half a sequence together.
-    bound = max(-(-sum(n * c for n, c in counts.items()) // 4096), sum(c for n, c in counts.items() if n > 2048))
-    assert (plan[:, 3] + plan[:, 4]).max() <= 1.12 * bound
+    assert (plan[:, 3] + plan[:, 4]).max(initial=0) <= best_fit(counts)
 
 
 def test_language_of_held_out_texts(spark, docs, empty):
@@ -106,6 +121,27 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert empty.select(predict(empty["text"])).collect() == []
 
 
+def test_language_behind_a_shared_header(spark):
+    words = {"xx": ["bado", "kiru", "melo", "tan"], "yy": ["schra", "wült", "oft", "znig"]}
+    rng, header = np.random.default_rng(0), "All rights reserved by nobody. " * 20
+    rows = [(i, header + " ".join(rng.choice(words[g], 300)), g) for i in range(60) for g in [("xx", "yy")[i % 2]]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    made = language_id.dictionaries(table.filter("doc_id < 12"))
+    assert min(map(len, made.values())) > 5_000  # few texts give more each
+    predict = language_id.language(made)
+    got = table.filter("doc_id >= 12").select("lang", predict(table["text"])["lang_pred"].alias("p")).collect()
+    assert all(r.lang == r.p for r in got)
+
+
+def test_toxicity_learns_from_long_texts_too(spark):
+    rng = np.random.default_rng(1)
+    plain, bad = ["river", "stone", "green", "walks", "under"], "grumblefool"  # a made-up insult
+    rows = [(i, " ".join([*rng.choice(plain, 4000), *([bad] * (i % 2))]), i % 2) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity.toxicity(toxicity.train(table.select("doc_id", "text"), table.filter("doc_id < 160")))
+    assert all((r.s >= 0.5) == (r.toxic == 1) for r in table.filter("doc_id >= 160").select("toxic", score(table["text"]).alias("s")).collect())
+
+
 def test_toxicity_of_held_out_texts(spark, docs):
     rng = np.random.default_rng(1)
     plain, bad = ["river", "stone", "green", "walks", "under"], ["grumblefool", "nastywort"]  # made-up insults

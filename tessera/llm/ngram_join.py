@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from tessera.llm.components import components
 from tessera.llm.shingles import WordCodes, mix, ngrams
-from tessera.llm.texts import documents, slices, stored, text_column
+from tessera.llm.texts import documents, slices, stored, text_column, tidy
 
 FRAGMENTS = 4  # in which the overlaps of a pair are counted
 
@@ -196,7 +196,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     codes = signed.filter("codes IS NOT NULL").select(
         F.explode(F.arrays_zip("codes", "needs")).alias("c"), "digest").select("c.codes", "digest", "c.needs")
     close = (codes.repartition("codes").sortWithinPartitions("codes", "digest")
-             .mapInArrow(_shared, "digest long, need int").groupBy("digest", "need").count()
+             .mapInArrow(tidy(_shared), "digest long, need int").groupBy("digest", "need").count()
              .filter(F.col("count") >= F.abs("need")).select("digest").distinct())
     classes = stored(signed.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc").alias("first")), "ngram-classes")
 

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bpe import read_tokenizer, shared_encoder
+from tessera.llm.bpe import BytePairEncoder, read_tokenizer, shared_encoder
 from tessera.llm.texts import documents, stored, text_column
 
 CAPACITY = 4096
@@ -136,13 +136,14 @@ def plan_grouped(counts: dict[int, int], capacity: int, groups: int, small: int)
 
 
 def token_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int = CAPACITY,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", keep_encoder: bool = True) -> DataFrame:
     """Tokenize every text, add ``end_id``, and cut what is longer than ``capacity``.
 
-    A missing or empty text is one piece that holds only ``end_id``.
+    With ``keep_encoder`` a worker keeps what it has merged for its next task, which
+    saves time but holds memory while the worker is idle.  A missing or empty text is one piece that holds only ``end_id``.
     """
     def make():
-        coder, end = shared_encoder(spec), np.array([end_id], "<u4").tobytes()
+        coder, end = (shared_encoder if keep_encoder else BytePairEncoder)(spec), np.array([end_id], "<u4").tobytes()
 
         def apply(texts):
             out = []
@@ -197,9 +198,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, keys: tuple[str, ...] = ("
     return placed.select(*pieces.columns, "_place.*").union(full)
 
 
-def pack_documents(docs: DataFrame, spec: str, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, spec: str, end_id: int = 1, capacity: int = CAPACITY,
+                   keep_encoder: bool = True) -> DataFrame:
     """Tokenize ``docs`` and pack them into sequences of at most ``capacity`` tokens."""
-    return pack(stored(token_pieces(docs, spec, end_id, capacity), "token-pieces"), capacity)
+    pieces = token_pieces(docs, spec, end_id, capacity, keep_encoder=keep_encoder)
+    return pack(stored(pieces, "token-pieces"), capacity)
 
 
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

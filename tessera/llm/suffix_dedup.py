@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.shingles import _BASE, _BASE_INVERSE, _powers, mix
-from tessera.llm.texts import documents, stored, text_column
+from tessera.llm.texts import documents, stored, text_column, tidy
 
 LANDMARK = 100  # bytes of a landmark
 REACH = 100  # landmarks start within so many bytes of the string's start
@@ -205,15 +205,15 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         return lambda texts: {"packed": [pack((t or "").encode("utf-8", "replace")) for t in texts]}
 
     packed = ids.select("doc", text_column(make, "packed binary")(F.col("text"))["packed"].alias("packed"))
-    runs = stored(ids.mapInArrow(_landmark_rows(length), "mark long, whole long, doc long, span long")
+    runs = stored(ids.mapInArrow(tidy(_landmark_rows(length)), "mark long, whole long, doc long, span long")
                   .repartition("mark").sortWithinPartitions("mark", "whole")
-                  .mapInArrow(_judge_runs, "doc long, span long, state int"), "repeated-runs")
+                  .mapInArrow(tidy(_judge_runs), "doc long, span long, state int"), "repeated-runs")
     known = runs.groupBy("doc").agg(F.collect_list("span").alias("spans"), F.collect_list("state").alias("states"))
     open_texts = packed.join(known.filter(F.exists("states", lambda s: s >= 2)), "doc")
     suffixes = stored(open_texts.select("doc", "packed", "spans", "states")
-                      .mapInArrow(_suffix_rows(length), "lead long, code long, doc long, start long"), "suffixes")
+                      .mapInArrow(tidy(_suffix_rows(length)), "lead long, code long, doc long, start long"), "suffixes")
     equal = (suffixes.repartitionByRange("lead", "code").sortWithinPartitions("lead", "code")
-             .mapInArrow(_equal_suffixes(length), "doc long, start long, end long"))
+             .mapInArrow(tidy(_equal_suffixes(length)), "doc long, start long, end long"))
     start = F.shiftright("span", 16)
     whole = runs.filter((F.col("state").bitwiseAND(1) == 1) & (F.col("span").bitwiseAND(0xFFFF) > 0)).select(
         "doc", start.alias("start"), (start + F.col("span").bitwiseAND(0xFFFF) + length - 1).alias("end"))

@@ -46,6 +46,17 @@ def give_back_memory() -> None:
         trim(0)
 
 
+def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function over a task's batches that gives memory back at the end."""
+    def tidied(batches: Iterator) -> Iterator:
+        try:
+            yield from run(batches)
+        finally:
+            give_back_memory()
+
+    return tidied
+
+
 def text_column(make: Callable[[], TextFunction], schema: str) -> Callable[[Column], Column]:
     """A column function that applies ``make()`` to batches of texts.
 

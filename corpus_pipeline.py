@@ -47,7 +47,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pack what is left into sequences of 4096 tokens."""
-    return packing.pack_documents(docs, bpe.read_tokenizer("word_bpe_49k.json"))
+    return packing.pack_documents(docs, bpe.read_tokenizer("word_bpe_49k.json"), keep_encoder=False)
 
 
 STAGES = [

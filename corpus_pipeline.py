@@ -16,8 +16,15 @@ from tessera.llm import bpe, language_id, ngram_join, packing, suffix_dedup, tox
 from tessera.llm.texts import stored
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches from now on, as documents can be long and workers many."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without an accepted language."""
+    """Drop documents without an accepted language, missing and empty texts among them."""
+    small_batches(spark)
     predict = language_id.language(language_id.dictionaries(language_id.learnable(docs)))
     return docs.filter(predict(F.col("text"))["accepted"])
 

@@ -17,8 +17,7 @@ from tessera.llm.texts import stored
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in small batches from now on, as documents can be long and workers many."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    """Hand at most 4 MB of text at a time to Python from now on, as documents can be long and workers many."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 

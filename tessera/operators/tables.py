@@ -226,7 +226,7 @@ def day_map(periods: DataFrame) -> DataFrame:
 
     Slices hold ``[period_start 00:00, period_end_excl 00:00)``, so the date
     of a time decides its slice exactly, whatever the slice widths.  Where
-    slices overlap the one with the latest start wins.  The result grows with
+    slices overlap the one with the latest start wins, on ties the highest name.  The result grows with
     the calendar (one row per covered day), not with the data.
     """
     days = (periods
@@ -235,7 +235,7 @@ def day_map(periods: DataFrame) -> DataFrame:
                                                      F.date_sub("period_end_excl", 1)))))
     return (days.groupBy("_day")
             .agg(F.max_by(F.struct("period_name", "period_start", "period_end_excl"),
-                          F.col("period_start")).alias("_p"))
+                          F.struct("period_start", "period_name")).alias("_p"))
             .select("_day", "_p.period_name", "_p.period_start", "_p.period_end_excl"))
 
 

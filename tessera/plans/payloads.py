@@ -226,10 +226,13 @@ def refunds_from_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_table_sales(sales: DataFrame) -> DataFrame:
-    """Per ``sale_id`` the exported row with the latest ``created_on`` (NULL last), then export."""
-    rank = F.struct(F.col("created_on").isNotNull().alias("has_time"), F.col("created_on"),
-                    F.col("exported_at"))
+    """Per ``sale_id`` the exported row with the latest ``created_on`` (NULL last), then export.
+
+    Rows that tie are ranked by amount, the largest first, then by their other columns.
+    """
     cols = sales.columns
+    first = ["created_on", "exported_at", "amount_cents"]
+    rank = F.struct(F.col("created_on").isNotNull().alias("has_time"), *first, *[c for c in cols if c not in first])
     return (sales.dropDuplicates().groupBy("sale_id")
             .agg(F.max_by(F.struct(*cols), rank).alias("_r"))
             .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))

@@ -161,51 +161,72 @@ def dispatch_routes(spark: SparkSession, base_dir: str) -> DataFrame:
                     "first_seq", "last_seq"))
 
 
-def _seq_block_width(df: DataFrame, rows_per_block: int = 100_000) -> int:
-    """Width of ``seq`` ranges holding about ``rows_per_block`` rows on average."""
-    r = df.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
-    lo, hi, n = r[0], r[1], r[2]
-    if not n or lo is None:
-        return 1
-    return max(1, int((hi - lo + 1) * rows_per_block // max(n, 1)) + 1)
+def _ranks_before(rows: DataFrame, key: list[str], by: str, width: int, counted: Column, name: str,
+                  descending: bool = False, ties: bool = False) -> DataFrame:
+    """Add ``name``: how many ``counted`` rows of the same ``key`` come before each row in the order of ``by``.
 
+    Rows are counted within blocks of ``width`` first, then over the blocks' totals,
+    so no task orders a whole key.  ``ties`` counts rows that are equal in ``by`` too.
+    """
+    order = -F.col(by) if descending else F.col(by)
+    rows = rows.withColumn("_o", order).withColumn("_b", F.floor(F.col("_o") / width))
+    inside = Window.partitionBy(*key, "_b").orderBy("_o").rangeBetween(Window.unboundedPreceding, 0 if ties else -1)
+    earlier = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*key, "_b").agg(F.sum(counted).alias("_n")).withColumn("_before", F.sum("_n").over(earlier))
+    return (rows.withColumn(name, F.coalesce(F.sum(counted).over(inside), F.lit(0)))
+            .join(blocks.drop("_n"), [*key, "_b"])
+            .withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).drop("_o", "_b", "_before"))
 
-def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def _block_widths(df: DataFrame, cols: list[str], rows_per_block: int) -> list[int]:
+    """For each column, the width of ranges that hold ``rows_per_block`` rows on average."""
+    ends = df.agg(F.count(F.lit(1)), *[F.max(c) - F.min(c) + 1 for c in cols]).first()
+    return [max(1, -(-(span or 1) * rows_per_block // max(ends[0], 1))) for span in ends[1:]]
+
+
+def late_arrivals(msgs: DataFrame, rows_per_block: int = 100_000) -> DataFrame:
     """Messages that arrived after a higher-seq message of their conversation.
 
-    Two-level scan, so no conversation is handled by one task: the earliest
-    arrival among higher ``seq`` values is a suffix minimum inside ``seq``
-    blocks combined with a suffix minimum over per-block summaries.  The
-    overtaking messages of each late one arrived in ``[earliest, its own
-    arrival)``; they are counted by a join on (conversation, arrival day).
+    Of the messages that arrived before a late one, those with a lower ``seq`` did not
+    overtake it.  They are all lower ones, less the lower ones that arrived no earlier,
+    and these are late themselves.  So all messages are only ranked, by time and by
+    ``seq``, and pairs are counted among the late ones: two messages meet in exactly one
+    range of 2, 4, 8, ... ``seq`` values in whose halves they lie, and there ranks by time
+    count them.  No message is joined with others, and no task ranks a whole conversation.
     """
-    msgs = M.dedupe_messages(queue(spark, base_dir).select("conversation_id", "seq", "enqueued_at"))
-    width = _seq_block_width(msgs)
-    b = msgs.withColumn("blk", F.floor(F.col("seq") / F.lit(width)).cast("long")).withColumn(
-        "t", micros("enqueued_at"))
-    in_blk = Window.partitionBy("conversation_id", "blk").orderBy(F.col("seq").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    summary = b.groupBy("conversation_id", "blk").agg(F.min("t").alias("blk_min"))
-    later_blocks = Window.partitionBy("conversation_id").orderBy(F.col("blk").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("after_blk_min", F.min("blk_min").over(later_blocks))
-    scanned = (b.withColumn("in_min", F.min("t").over(in_blk))
-               .join(summary.select("conversation_id", "blk", "after_blk_min"),
-                     ["conversation_id", "blk"])
-               .withColumn("later_min", F.least("in_min", "after_blk_min")))
-    late = scanned.filter(F.col("later_min") < F.col("t")).select(
-        "conversation_id", "seq", "enqueued_at", "t", "later_min")
-    day_us = 86_400_000_000
-    probes = late.withColumn("day", F.explode(F.sequence(
-        F.floor(F.col("later_min") / day_us), F.floor((F.col("t") - 1) / day_us))))
-    others = b.select("conversation_id", F.col("seq").alias("o_seq"), F.col("t").alias("o_t"),
-                      F.floor(F.col("t") / day_us).alias("day"))
-    overtakers = (probes.join(others, ["conversation_id", "day"])
-                  .filter((F.col("o_seq") > F.col("seq")) & (F.col("o_t") < F.col("t")))
-                  .groupBy("seq").agg(F.count(F.lit(1)).alias("overtaken_by")))
-    return (late.join(overtakers, "seq")
-            .select("seq", "conversation_id", "enqueued_at", "overtaken_by",
-                    ((F.col("t") - F.col("later_min")) / 1e6).alias("delay_seconds")))
+    conv = ["conversation_id"]
+    msgs = M.persist(msgs.withColumn("t", micros("enqueued_at")), "arrivals")
+    seq_width, t_width = _block_widths(msgs, ["seq", "t"], rows_per_block)
+    b = msgs.withColumn("blk", F.floor(F.col("seq") / seq_width))
+    in_blk = Window.partitionBy("conversation_id", "blk").orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later_blocks = Window.partitionBy("conversation_id").orderBy(F.col("blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    summary = b.groupBy("conversation_id", "blk").agg(F.min("t").alias("blk_min")).withColumn(
+        "after_blk_min", F.min("blk_min").over(later_blocks)).drop("blk_min")
+    scanned = (b.withColumn("in_min", F.min("t").over(in_blk)).join(summary, ["conversation_id", "blk"])
+               .withColumn("later_min", F.least("in_min", "after_blk_min")).drop("blk", "in_min", "after_blk_min"))
+    ranked = _ranks_before(scanned, conv, "seq", seq_width, F.lit(1), "lower")
+    ranked = _ranks_before(ranked, conv, "t", t_width, F.lit(1), "earlier")
+    late = M.persist(ranked.filter(F.col("later_min") < F.col("t")), "late-arrivals")
+
+    ends = late.agg(F.min("seq"), F.max("seq")).first()
+    levels = max(((ends[1] or 0) - (ends[0] or 0)).bit_length(), 1)
+    place = F.col("seq") - F.lit(ends[0] or 0)
+    halves = (late.select("conversation_id", "seq", "t", place.alias("place"),
+                          F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"))
+              .withColumn("half", F.expr("shiftright(place, level)"))
+              .select("conversation_id", "seq", "t", "level", F.expr("half div 2").alias("range"), (F.col("half") % 2).alias("upper")))
+    met = _ranks_before(halves, ["conversation_id", "level", "range"], "t", t_width, 1 - F.col("upper"), "met",
+                        descending=True, ties=True)
+    lower_but_later = met.filter("upper = 1").groupBy("seq").agg(F.sum("met").alias("met"))
+    return late.join(lower_but_later, "seq", "left").select(
+        "seq", "conversation_id", "enqueued_at",
+        (F.col("earlier") - F.col("lower") + F.coalesce("met", F.lit(0))).alias("overtaken_by"),
+        ((F.col("t") - F.col("later_min")) / 1e6).alias("delay_seconds"))
+
+
+def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that arrived after a later message of their conversation, and by how much."""
+    return late_arrivals(M.dedupe_messages(queue(spark, base_dir).select("conversation_id", "seq", "enqueued_at")))
 
 
 LATE_MESSAGES_SQL = """

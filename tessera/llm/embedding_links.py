@@ -167,6 +167,12 @@ def usable(v: Column) -> Column:
     return F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False))
 
 
+def unit_free(v: Column) -> Column:
+    """The vector scaled to a largest component of 1, so that no square vanishes or overflows."""
+    largest = F.array_max(F.transform(v, F.abs))
+    return F.when(usable(v), F.transform(v, lambda x: x / largest))
+
+
 def embedding_groups(table: DataFrame, least: float = 0.98, id_col: str = "vec_id",
                      vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Links and groups of near-duplicate vectors with the same label.
@@ -176,10 +182,10 @@ def embedding_groups(table: DataFrame, least: float = 0.98, id_col: str = "vec_i
     (whether that is the vector itself).  Vectors without a label, and those that
     are missing, zero or hold missing or non-finite components, have no links.
     """
-    v = F.col(vector_col).cast("array<double>")
+    v = unit_free(F.col(vector_col).cast("array<double>"))
     norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
     rows = stored(table.select(F.col(id_col).cast("long").alias("node"), F.col(label_col).alias("group"), F.when(
-        usable(v) & F.col(label_col).isNotNull(), F.transform(v, lambda x: x / norm)).alias("x")), "vectors")
+        F.col(label_col).isNotNull(), F.transform(v, lambda x: x / norm)).alias("x")), "vectors")
     valid = rows.filter("x IS NOT NULL")
     classes = stored(valid.groupBy("group", "x").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("copies")), "vector-classes")
     pairs = stored(near_pairs(classes.select(F.col("first").alias("node"), "group", "x"), least), "vector-links")
@@ -201,8 +207,8 @@ def recall(table: DataFrame, found: DataFrame, least: float = 0.98, one_in: int
     ``table`` has vec_id, embedding and label, ``found`` the result of
     ``embedding_groups``.  Queries are compared by brute force, in blocks.
     """
-    rows = table.select("vec_id", F.col("embedding").cast("array<double>").alias("x"), "label").filter(
-        F.col("label").isNotNull() & usable(F.col("x")))
+    rows = table.select("vec_id", unit_free(F.col("embedding").cast("array<double>")).alias("x"), "label").filter(
+        "label IS NOT NULL AND x IS NOT NULL")
     block = F.pmod(F.xxhash64("vec_id"), F.lit(16))
     queries = rows.filter(F.col("vec_id") % one_in == 0).select(F.col("vec_id").alias("q"), F.col("x").alias("y"), "label")
     dot = F.aggregate(F.zip_with("x", "y", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)

@@ -134,3 +134,9 @@ def test_pipeline_stages_keep_the_columns(spark):
         assert 0.5 * before < docs.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, base)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_embeddings_of_any_magnitude_are_linked(spark):
+    rows = [(1, [1e-170, 0.0], 1), (2, [3.0, 0.0], 1), (3, [1e200, 1e190], 1), (4, [0.0, 1e-300], 1), (5, [0.0, 0.0], 1)]
+    found = embedding_links.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5)}

@@ -192,9 +192,10 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     words.  Missing and empty texts have none and are linked with nothing.
     """
     ids = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    signed = stored(ids.select("doc", signatures(n, percent)(F.col("text")).alias("s")).select("doc", "s.*"), "ngram-signatures")
-    codes = signed.filter("codes IS NOT NULL").select(
-        F.explode(F.arrays_zip("codes", "needs")).alias("c"), "digest").select("c.codes", "digest", "c.needs")
+    hashed = ids.select("doc", signatures(n, percent)(F.col("text")).alias("s"))
+    signed = stored(hashed.select("doc", "s.n_shingles", "s.digest"), "ngram-signatures")
+    # Texts are hashed again for their codes: stored, these would take more room than the texts.
+    codes = hashed.select(F.explode(F.arrays_zip("s.codes", "s.needs")).alias("c"), "s.digest").select("c.codes", "digest", "c.needs")
     close = (codes.repartition("codes").sortWithinPartitions("codes", "digest")
              .mapInArrow(tidy(_shared), "digest long, need int").groupBy("digest", "need").count()
              .filter(F.col("count") >= F.abs("need")).select("digest").distinct())

@@ -270,6 +270,19 @@ def dead_letters(outcomes: DataFrame) -> DataFrame:
                     _error_text(F.col("outcome")).alias("error_message"), "body"))
 
 
+def log_dead_letters(letters: DataFrame, path: str) -> DataFrame:
+    """Append the letters whose ``seq`` the table at ``path`` lacks; returns the whole table.
+
+    Stored letters are never changed or removed, and a repeated run adds nothing.
+    One run writes to a table at a time.
+    """
+    spark = letters.sparkSession
+    spark.createDataFrame([], DEAD_LETTER_SCHEMA).write.mode("ignore").parquet(path)
+    held = spark.read.schema(DEAD_LETTER_SCHEMA).parquet(path)
+    letters.join(held.select("seq"), "seq", "left_anti").select(*held.columns).write.mode("append").parquet(path)
+    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(path)
+
+
 def routed_messages(outcomes: DataFrame) -> DataFrame:
     """Rows handed to handlers: seq, conversation, route, handler, target, device, body."""
     return (outcomes.filter(F.col("outcome") == "routed")

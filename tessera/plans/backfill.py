@@ -14,6 +14,7 @@ from tessera.plans.payloads import MERGED_SALE_COLUMNS, latest_message_sales, la
     routed_messages_of, save_sale
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
+from tessera.streaming.sinks import read_batches, write_batch
 
 ROUTE_ROWS = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -29,13 +30,16 @@ ROUTE_ROWS = T.StructType([
 def backfill_ingest(spark: SparkSession, queue: DataFrame, registry: DataFrame, out: str) -> str:
     """Run the ingest once over ``queue`` and replace its output tables as a whole.
 
-    Writes ``routes/target_table=<name>/``, ``dead_letters/`` and
-    ``conversations/`` below ``out``.  Running it twice leaves the same tables.
+    Writes ``routes/target_table=<name>/``, ``dead_letters/``, ``discarded/`` (what
+    came after its conversation had closed) and ``conversations/`` below ``out``.
+    Running it twice leaves the same tables.
     """
     o = M.message_outcomes(queue, registry, bodies=M.routed_bodies() | M.failed_bodies())
     (M.routed_messages(o).write.mode("overwrite").partitionBy("target_table")
      .parquet(f"{out}/routes"))
     M.dead_letters(o).write.mode("overwrite").parquet(f"{out}/dead_letters")
+    (o.filter("outcome = 'after_close'").select("conversation_id", "seq", F.col("outcome").alias("reason"), "body")
+     .write.mode("overwrite").parquet(f"{out}/discarded"))
     M.conversation_status(o).write.mode("overwrite").parquet(f"{out}/conversations")
     return out
 
@@ -67,44 +71,52 @@ def enable_handlers(registry: DataFrame, routes: list[str] | None = None) -> Dat
 
 
 def replay_dead_letters(spark: SparkSession, queue: DataFrame, new_registry: DataFrame,
-                        dead_letter_path: str, out: str) -> DataFrame:
-    """Replay stored dead letters through the ingest under ``new_registry``.
-
-    The dead-letter table is read as a stream; each micro-batch is judged
-    with the whole queue as context (enabling a handler can reopen a
-    conversation that the failure had closed) and its results appended to
-    ``out/replayed`` under the batch's own partition.  Messages that succeed
-    go to their route's table below ``out/routes``.
+                        ingested: str, out: str) -> DataFrame:
+    """Replay what an ingest left out, under ``new_registry``.
+
+    ``ingested`` is the folder of :func:`backfill_ingest`.  Enabling a handler can
+    reopen a conversation that a failure had closed, so its discarded messages are
+    replayed with the dead letters.  Both tables are read as one stream; each
+    micro-batch is judged with the whole queue as context and written under its own
+    partition: all results to ``out/replayed``, messages that succeed to their
+    route's table below ``out/routes``, discarded messages that now fail to
+    ``out/dead_letters``.  Discarded messages of conversations that stay closed are
+    no result.  ``out/conversations`` holds the new state of every conversation.
     """
-    from tessera.operators.messages import DEAD_LETTER_SCHEMA
-    from tessera.streaming.sinks import read_batches, write_batch
-
-    judged = M.message_outcomes(queue, new_registry).select(
-        "seq", F.col("outcome").alias("new_outcome"), "route", "handler_name", "target_table", "device_id")
+    outcomes = M.message_outcomes(queue, new_registry)
+    judged = outcomes.select("seq", "outcome", "route", "handler_name", "target_table", "device_id", "device_text")
 
     def replay(batch: DataFrame, batch_id: int) -> None:
         res = (batch.withColumnRenamed("reason", "old_reason").join(judged, "seq", "left")
-               .withColumn("succeeded", F.col("new_outcome") == "routed"))
+               .filter("old_reason <> 'after_close' OR outcome <> 'after_close'")
+               .withColumn("new_outcome", F.col("outcome")).withColumn("succeeded", F.col("outcome") == "routed"))
         write_batch(res.filter("succeeded").select(*ROUTE_ROWS.fieldNames()), f"{out}/routes", batch_id,
                     "target_table")
+        write_batch(M.dead_letters(res.filter("old_reason = 'after_close'")), f"{out}/dead_letters", batch_id)
         write_batch(res.select(*REPLAY_RESULT.fieldNames()), f"{out}/replayed", batch_id)
 
-    stream = spark.readStream.schema(DEAD_LETTER_SCHEMA).parquet(dead_letter_path)
-    q = (stream.writeStream.foreachBatch(replay).option("checkpointLocation", f"{out}/_checkpoint")
-         .trigger(availableNow=True).start())
+    columns = ["conversation_id", "seq", "reason", "body"]
+    left_out = [spark.readStream.schema(M.DEAD_LETTER_SCHEMA).parquet(f"{ingested}/{table}").select(*columns)
+                for table in ("dead_letters", "discarded")]
+    q = (left_out[0].union(left_out[1]).writeStream.foreachBatch(replay)
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
+    M.conversation_status(outcomes).write.mode("overwrite").parquet(f"{out}/conversations")
     return read_batches(spark, f"{out}/replayed", REPLAY_RESULT).drop("batch_id")
 
 
 def stream_dead_letter_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enable the disabled handlers and replay the dead letters they would have taken."""
+    """Enable the disabled handlers and replay the dead letters they would have taken.
+
+    The messages of conversations that this reopens follow, with ``old_reason`` after_close.
+    """
     queue = read_table(spark, base_dir, "queue_messages")
     registry = read_table(spark, base_dir, "handler_registry")
     out = backfill_ingest(spark, queue, registry, work_dir(spark, "stream_dead_letter_replay"))
     disabled = [r["route_name"] for r in registry.filter(~F.col("enabled")).collect()]
-    return replay_dead_letters(spark, queue, enable_handlers(registry, disabled),
-                               f"{out}/dead_letters", f"{out}/replay").filter(
-        (F.col("old_reason") == "no_handler") & F.col("route").isin(disabled))
+    replayed = replay_dead_letters(spark, queue, enable_handlers(registry, disabled), out, f"{out}/replay")
+    return replayed.filter((F.col("old_reason") == "after_close")
+                           | ((F.col("old_reason") == "no_handler") & F.col("route").isin(disabled)))
 
 
 def load_sales(stored: DataFrame, reported: DataFrame, control: DataFrame, periods: DataFrame,

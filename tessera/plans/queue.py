@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tessera.functions.periods import micros
 from tessera.operators import messages as M
 from tessera.operators.tables import broadcast_if_small
-from tessera.session import work_dir
+from tessera.session import lasting_dir, work_dir
 from tessera.sources.tables import QUEUE_MESSAGES, read_table
 
 QUANTILE_ACCURACY = 10_000
@@ -123,10 +123,9 @@ def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One dead letter per failed message, appended to a table that is never overwritten."""
-    out = f"{work_dir(spark, 'dead_letters')}/dead_letters"
-    M.dead_letters(outcomes(spark, base_dir, M.failed_bodies())).write.mode("append").parquet(out)
-    return spark.read.schema(M.DEAD_LETTER_SCHEMA).parquet(out)
+    """One dead letter per failed message, appended to the queue's table, which later runs add to."""
+    letters = M.dead_letters(outcomes(spark, base_dir, M.failed_bodies()))
+    return M.log_dead_letters(letters, lasting_dir(spark, "dead_letters", base_dir))
 
 
 def dispatch_routes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ never kept only in executor memory; a job writes a table and reads it back.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -82,3 +83,9 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/tessera/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, table: str, source: str) -> str:
+    """The folder of a table that outlives a run: the same one for each run over ``source``."""
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tessera/lasting/{table}-{key}"

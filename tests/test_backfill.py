@@ -22,20 +22,38 @@ def test_backfill_equals_routed_outcomes(spark, sf_dir):
 
 def test_dead_letter_replay_matches_rejudging(spark, sf_dir):
     replay = {r["seq"]: r for r in B.stream_dead_letter_replay(spark, sf_dir).collect()}
-    registry = read_table(spark, sf_dir, "handler_registry")
-    disabled = [r["route_name"] for r in registry.filter(~F.col("enabled")).collect()]
-    before = M.message_outcomes(read_table(spark, sf_dir, "queue_messages"), registry)
-    dead = {r["seq"] for r in before.filter((F.col("outcome") == "no_handler")
-                                            & F.col("route").isin(disabled)).collect()}
-    assert set(replay) == dead
-    after = {r["seq"]: r["outcome"] for r in M.message_outcomes(
-        read_table(spark, sf_dir, "queue_messages"),
-        B.enable_handlers(registry, disabled)).collect()}
+    queue, registry = (read_table(spark, sf_dir, t) for t in ("queue_messages", "handler_registry"))
+    disabled = {r["route_name"] for r in registry.filter(~F.col("enabled")).collect()}
+    before = {r["seq"]: r for r in M.message_outcomes(queue, registry).collect()}
+    after = {r["seq"]: r["outcome"] for r in M.message_outcomes(queue, B.enable_handlers(registry)).collect()}
+    dead = {s for s, r in before.items() if r["outcome"] == "no_handler" and r["route"] in disabled}
+    reopened = {s for s, r in before.items() if r["outcome"] == "after_close" != after[s]}
+    assert dead and reopened and set(replay) == dead | reopened
     for seq, row in replay.items():
         assert row["new_outcome"] == after[seq]
         assert row["succeeded"] == (after[seq] == "routed")
 
 
+def test_tables_after_replay_equal_a_new_ingest(spark, sf_dir):
+    queue, registry = (read_table(spark, sf_dir, t) for t in ("queue_messages", "handler_registry"))
+    enabled = B.enable_handlers(registry)
+    old = B.backfill_ingest(spark, queue, registry, work_dir(spark, "old"))
+    new = B.backfill_ingest(spark, queue, enabled, work_dir(spark, "new"))
+    result = B.replay_dead_letters(spark, queue, enabled, old, f"{old}/replay")
+
+    def rows(path, columns):
+        return sorted(spark.read.parquet(path).select(*columns).collect(), key=str)
+
+    routed = ["seq", "conversation_id", "target_table", "device_id", "body"]
+    assert sorted(rows(f"{old}/routes", routed) + rows(f"{old}/replay/routes", routed), key=str) == rows(f"{new}/routes", routed)
+    recovered = {r["seq"] for r in result.filter("succeeded").collect()}
+    letters = M.DEAD_LETTER_SCHEMA.fieldNames()
+    still = [r for r in rows(f"{old}/dead_letters", letters) if r["seq"] not in recovered]
+    assert sorted(still + rows(f"{old}/replay/dead_letters", letters), key=str) == rows(f"{new}/dead_letters", letters)
+    states = ["conversation_id", "status", "close_seq", "messages", "after_close"]
+    assert rows(f"{old}/replay/conversations", states) == rows(f"{new}/conversations", states)
+
+
 def test_sales_into_periods(spark, sf_dir):
     rows = B.ingest_sales_into_periods(spark, sf_dir).collect()
     assert len({r["sale_id"] for r in rows}) == len(rows)

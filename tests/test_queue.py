@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from tessera.operators import messages as M
 from tessera.plans import queue as Q
 from tests import oracle_messages as O
 from tests.compare import assert_same
@@ -171,3 +172,16 @@ def test_sketches_within_error(spark, sf_dir, oracle):
     for r in sizes:
         lens = sorted(routed.loc[routed["route"] == r["route"], "body"].str.len())
         assert r["messages"] == len(lens) and r["max_chars"] == lens[-1]
+
+
+def test_dead_letters_outlive_a_run(spark, tmp_path):
+    def letters(*rows):
+        return spark.createDataFrame([("c", seq, "m", "no_handler", "e", body) for seq, body in rows], M.DEAD_LETTER_SCHEMA)
+
+    path = str(tmp_path / "log")
+    M.log_dead_letters(letters((1, "a"), (2, None)), path)
+    files = set((tmp_path / "log").glob("*.parquet"))
+    M.log_dead_letters(letters((2, None), (3, "c")), path)
+    got = M.log_dead_letters(letters(), path)
+    assert sorted((r["seq"], r["body"]) for r in got.collect()) == [(1, "a"), (2, None), (3, "c")]
+    assert files <= set((tmp_path / "log").glob("*.parquet"))

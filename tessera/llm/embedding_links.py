@@ -181,6 +181,7 @@ def embedding_groups(table: DataFrame, least: float = 0.98, id_col: str = "vec_i
     ``least``), ``component_id`` (smallest id that links lead to) and ``kept``
     (whether that is the vector itself).  Vectors without a label, and those that
     are missing, zero or hold missing or non-finite components, have no links.
+    Other columns are ignored; an empty table gives no rows.
     """
     v = unit_free(F.col(vector_col).cast("array<double>"))
     norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))

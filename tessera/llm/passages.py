@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.components import components
 from tessera.llm.shingles import WordCodes, mix, ngrams
 from tessera.llm.suffix_dedup import _signed
 from tessera.llm.texts import documents, slices, stored
@@ -181,9 +182,11 @@ def repeated_passages(docs: DataFrame, words: int = 50, percent: int = 80, n: in
     """Passages of at least ``words`` words that nearly recur in another text.
 
     Returns one row per pair found: ``id_col`` and ``other_id`` (the smaller id),
-    the first word and the word after the last in each text, and the similarity of
-    their 5-grams.  Texts that share a passage are linked in a chain.  Missing,
-    empty and shorter texts have no passages.  ``id_col`` must be unique.
+    the first word and the word after the last in each text, the similarity of
+    their 5-grams, and ``group_id``, the smallest id that such pairs lead to.  Texts
+    that share a passage are linked in a chain, so all of them have the same group.
+    Missing, empty and shorter texts have no passages, an empty table has no rows.
+    ``id_col`` must be unique.
     """
     least = words - n + 1
     ids = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
@@ -227,8 +230,11 @@ def repeated_passages(docs: DataFrame, words: int = 50, percent: int = 80, n: in
                            for a, b, c, d, s in matches(np.asarray(u), np.asarray(v), least, percent)]
                           for p, u, q, v in zip(i, x, k, y)])
 
-    return (pairs.select("a", "b", F.explode_outer(verified("x.first", "x.grams", "y.first", "y.grams")).alias("r"))
-            .filter("r IS NOT NULL").select(F.col("a").alias(id_col), F.col("b").alias("other_id"), "r.*").distinct())
+    alike = stored(pairs.select("a", "b", F.explode_outer(verified("x.first", "x.grams", "y.first", "y.grams")).alias("r"))
+                   .filter("r IS NOT NULL").select("a", "b", "r.*").distinct(), "similar-passages")
+    return (alike.join(components(alike), F.col("a") == F.col("node"))
+            .select(F.col("a").alias(id_col), F.col("b").alias("other_id"), "start", "end", "other_start", "other_end",
+                    "similarity", F.col("component").alias("group_id")))
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:

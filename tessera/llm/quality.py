@@ -97,7 +97,7 @@ def certified_step(rejected: list[int], good: int, share: float, error: float) -
 
 
 def thresholds(labelled: DataFrame, stratum: str, good: str) -> dict[tuple[str, str], float]:
-    """The certified cutoff of each (stratum, rule): a text is rejected at or above it.
+    """The certified cutoff of each (stratum, rule): a text is rejected above it.
 
     ``labelled`` has the measures, the stratum and a boolean ``good``.
     """
@@ -141,7 +141,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measure every document and decide which to keep.
 
     Cutoffs come from the labelled documents that pass the base rules; documents
-    without a language form a stratum of their own.
+    without a language form a stratum of their own.  Without labels only the base
+    rules decide.  An empty table gives no rows.
     """
     docs = documents(spark, base_dir).select("doc_id", "text", F.coalesce("lang", F.lit("none")).alias("stratum"))
     measured = stored(measures(docs, "doc_id", "stratum"), "quality")

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import embedding_links, ngram_join, passages, suffix_dedup
@@ -78,7 +79,28 @@ def test_planted_passages_are_found(spark):
     rows = passages.repeated_passages(table(spark, texts)).collect()
     first = len(ODD)
     assert {(r.doc_id, r.other_id) for r in rows} == {(first + 1, first), (first + 2, first + 1)}
-    assert all((r.start, r.end, r.other_start, r.other_end) == (60, 130, 60, 130) for r in rows)
+    assert all((r.start, r.end, r.other_start, r.other_end, r.group_id) == (60, 130, 60, 130, first) for r in rows)
+    assert passages.repeated_passages(table(spark, texts).filter("doc_id < 0")).collect() == []
+
+
+def test_texts_that_share_a_passage_have_one_group(spark):
+    rng = random.Random(11)
+    passages_ = [[str(rng.randrange(10 ** 9)) for _ in range(60)] for _ in range(12)]
+    texts = []
+    for _ in range(60):  # each holds up to two of the passages between words of its own
+        parts = [[str(rng.randrange(10 ** 9)) for _ in range(20)] for _ in range(3)]
+        held = rng.sample(range(12), rng.randrange(3))
+        texts.append((set(held), " ".join(w for i, p in enumerate(parts) for w in [*p, *(passages_[held[i]] if i < len(held) else [])])))
+    group = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if texts[i][0] & texts[j][0]:
+                a, b = sorted((group[i], group[j]))
+                group = [a if g == b else g for g in group]
+    got = {}
+    for r in passages.repeated_passages(table(spark, [t for _, t in texts])).collect():
+        got[r.doc_id] = got[r.other_id] = r.group_id
+    assert got == {i: g for i, g in enumerate(group) if group.count(g) > 1}
 
 
 def test_passages_that_hold_a_common_notice_are_found(spark):
@@ -136,6 +158,50 @@ def test_pipeline_stages_keep_the_columns(spark):
     assert packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_pipeline_stages_take_odd_rows(spark):
+    base = data_dir("odd")
+    docs = spark.read.parquet(f"{base}/documents.parquet").withColumn("_kept", F.lit("clash"))
+    least = docs.agg(F.max("doc_id")).first()[0] + 1
+    odd = [*ODD, "word " * 200_000]
+    more = spark.createDataFrame([(least + i, t) for i, t in enumerate(odd)], "doc_id long, text string")
+    docs = corpus_pipeline.stored(docs.unionByName(more, allowMissingColumns=True), "odd-documents")
+    stages = dict(corpus_pipeline.STAGES)
+    texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+
+    kept = stages["language"](spark, docs, base)
+    assert kept.columns == docs.columns
+    assert all(texts[r.doc_id] and r.text == texts[r.doc_id] for r in kept.select("doc_id", "text").collect())
+
+    calm = {r.doc_id for r in stages["toxicity"](spark, docs, base).select("doc_id").collect()}
+    assert calm >= {least + i for i in range(3)}  # missing and empty texts are not toxic
+
+    one = [r.text for r in stages["near_duplicates"](spark, docs, base).select("text").collect()]
+    worded = [t.lower() for t in one if t and t.strip()]
+    assert len(worded) == len(set(worded))
+    assert len(one) - len(worded) == sum(not (t or "").strip() for t in texts.values())
+
+    cut = {r.doc_id: r.text for r in stages["repeated_passages"](spark, docs, base).select("doc_id", "text").collect()}
+    assert cut.keys() == texts.keys() and cut[least + len(odd) - 1] == "" and cut[least] is None
+
+    packed = stages["packing"](spark, docs, base)
+    assert {r.doc_id for r in packed.select("doc_id").collect()} == texts.keys()
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.filter("doc_id < 0"), base).collect() == [], name
+
+
+def test_embeddings_of_one_large_label_are_linked(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(2000, 16))
+    x[1000:] = x[:1000] + 0.05 * rng.normal(size=(1000, 16))
+    vectors = spark.createDataFrame([(i, [float(c) for c in v], 1, "clash") for i, v in enumerate(x)],
+                                    "vec_id long, embedding array<double>, label int, node string")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in embedding_links.embedding_groups(vectors).collect()}
+    assert all(got[i] <= links[i] for i in range(2000)) and sum(got.values()) >= 0.9 * links.sum()
+    assert embedding_links.embedding_groups(vectors.filter("vec_id < 0")).collect() == []
+
+
 def test_embeddings_of_any_magnitude_are_linked(spark):
     rows = [(1, [1e-170, 0.0], 1), (2, [3.0, 0.0], 1), (3, [1e200, 1e190], 1), (4, [0.0, 1e-300], 1), (5, [0.0, 0.0], 1)]
     found = embedding_links.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))

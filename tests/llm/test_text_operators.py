@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import re
 import zlib
 from bisect import bisect_left, insort
 
@@ -161,6 +163,32 @@ def test_measures():
     assert quality.measure("a a a a") == (4, 4, 0, 0, 4)
 
 
+def test_measures_equal_a_plain_reading():
+    rng = random.Random(3)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "b", "é", "#", "<", " ", " ", "\n", "\t", "\u00a0"]) for _ in range(rng.randrange(60)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        assert quality.measure(text) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+                                         sum(x in lines[:i] for i, x in enumerate(lines)), len(repeated))
+
+
+def test_quality_and_toxicity_without_labels_or_documents(spark, tmp_path):
+    docs = spark.createDataFrame([(0, None, None), (1, "", "en"), (2, " ".join(map(str, range(80))), "en")],
+                                 "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(2, None, None)], "doc_id long, quality int, toxic int")
+    for name, rows in (("unlabelled", docs), ("empty", docs.filter("doc_id < 0"))):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    kept = quality.document_quality(spark, f"{tmp_path}/unlabelled").collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in kept} == {0: (True, False), 1: (True, False), 2: (False, True)}
+    assert {r.predicted for r in toxicity.document_toxicity(spark, f"{tmp_path}/unlabelled").collect()} == {0}
+    assert quality.document_quality(spark, f"{tmp_path}/empty").collect() == []
+    assert toxicity.document_toxicity(spark, f"{tmp_path}/empty").collect() == []
+
+
 def test_certified_cutoffs_keep_false_rejection_low():
     assert quality.binomial_tail(0, 10, 0.5) == pytest.approx(0.5 ** 10)
     assert quality.certified_step([0, 0, 5, 50], 1000, 0.02, 0.01) == 3

@@ -4,6 +4,10 @@
 returns what it keeps, with the columns of ``docs``; the last returns packed
 pieces.  ``run`` applies them all and writes each stage's result before the next
 one reads it, so a lost executor never costs more than one stage.
+
+Missing and empty texts have no language and go in the first stage; the others keep
+them, and packing gives each one piece.  Further columns of ``docs`` stay as they are.
+An empty table passes every stage and gives no pieces.
 """
 
 from __future__ import annotations
@@ -47,8 +51,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
         return raw.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
 
     cut = suffix_dedup.remove_repeats(docs).filter("n_removed > 0").select("doc_id", whole_letters("kept").alias("_kept"))
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("_kept", "text"))
-    return joined.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    text = F.coalesce(cut["_kept"], docs["text"])
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return docs.join(cut, "doc_id", "left").select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

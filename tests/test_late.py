@@ -6,8 +6,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tessera.plans.queue import late_arrivals
+from tessera.plans.queue import _ranks_before, late_arrivals
 
 START = dt.datetime(2024, 1, 1)
 
@@ -31,3 +32,12 @@ def test_equals_comparing_every_pair(spark, block):
 
 def test_no_messages(spark):
     assert late_arrivals(spark.createDataFrame([], "conversation_id string, seq long, enqueued_at timestamp_ntz")).collect() == []
+
+
+def test_nothing_that_grows_with_the_queue_is_broadcast(spark):
+    rows = [(str(i % 9), i, START + dt.timedelta(seconds=(i * 7) % 50)) for i in range(60)]
+    table = spark.createDataFrame(rows, "conversation_id string, seq long, enqueued_at timestamp_ntz")
+    late = late_arrivals(table)
+    ranked = _ranks_before(table, ["conversation_id"], "seq", 10, F.lit(1), "lower")
+    for df in (late, ranked):
+        assert df.count() and "Broadcast" not in df._jdf.queryExecution().toString()

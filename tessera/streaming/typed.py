@@ -46,9 +46,7 @@ class TypedTables:
         return f"{self.path}/{self.targets[route]}/{route}"
 
     def __call__(self, spark: SparkSession, result: dict[str, DataFrame], batch_id: int) -> None:
-        arrival = result["messages"].select("seq", "enqueued_at")
-        new = self.store.routes(spark, before=batch_id + 1, live=False).filter(F.col("batch_id") == batch_id)
-        new = new.drop("batch_id").join(arrival, "seq")
+        new = self.store.new_routes(spark, batch_id).drop("batch_id")
 
         def write(route: str) -> None:
             write_batch(self.handlers[route](new.filter(F.col("route") == route)), self._folder(route), batch_id)

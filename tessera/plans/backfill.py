@@ -34,7 +34,10 @@ def backfill_ingest(spark: SparkSession, queue: DataFrame, registry: DataFrame,
     came after its conversation had closed) and ``conversations/`` below ``out``.
     Running it twice leaves the same tables.
     """
-    o = M.message_outcomes(queue, registry, bodies=M.routed_bodies() | M.failed_bodies())
+    # Stored once: else each table below would move all bodies to their conversations' closes again.
+    o = M.persist(M.message_outcomes(queue, registry, bodies=M.routed_bodies() | M.failed_bodies()).select(
+        "seq", "conversation_id", "route", "handler_name", "target_table", "device_id", "device_text", "outcome",
+        "close_seq", "close_reason", "body"), "outcomes")
     (M.routed_messages(o).write.mode("overwrite").partitionBy("target_table")
      .parquet(f"{out}/routes"))
     M.dead_letters(o).write.mode("overwrite").parquet(f"{out}/dead_letters")
@@ -90,6 +93,7 @@ def replay_dead_letters(spark: SparkSession, queue: DataFrame, new_registry: Dat
         res = (batch.withColumnRenamed("reason", "old_reason").join(judged, "seq", "left")
                .filter("old_reason <> 'after_close' OR outcome <> 'after_close'")
                .withColumn("new_outcome", F.col("outcome")).withColumn("succeeded", F.col("outcome") == "routed"))
+        res = M.persist(res, "replayed")  # three tables are written from it
         write_batch(res.filter("succeeded").select(*ROUTE_ROWS.fieldNames()), f"{out}/routes", batch_id,
                     "target_table")
         write_batch(M.dead_letters(res.filter("old_reason = 'after_close'")), f"{out}/dead_letters", batch_id)

@@ -192,6 +192,15 @@ def without_overlap(spans: list[tuple[int, int, str]], taken: list[tuple[int, in
     return out
 
 
+def with_first_number(text: str, start: int) -> int:
+    """Where a span begins that leaves no digits of its first number outside; "+" and "(" begin a number."""
+    least = max(0, start - WINDOW)
+    if text[start:start + 1] not in ("+", "("):
+        while start > least and "0" <= text[start - 1] <= "9":
+            start -= 1
+    return start
+
+
 def tagged(model: Tagger, texts: list[str]) -> list[list[tuple[int, int, str]]]:
     """What the tagger finds in each text."""
     out: list[list[tuple[int, int, str]]] = [[] for _ in texts]
@@ -208,7 +217,9 @@ def tagged(model: Tagger, texts: list[str]) -> list[list[tuple[int, int, str]]]:
                 end = at + 1
                 while end < WINDOW and tags[row, end] == 2 * kind[row, at]:
                     end += 1
-                out[i].append((start + int(at), min(start + int(end), len(texts[i])), KINDS[kind[row, at] - 1]))
+                name, begin = KINDS[kind[row, at] - 1], start + int(at)
+                begin = begin if name == "email" else with_first_number(texts[i], begin)
+                out[i].append((begin, min(start + int(end), len(texts[i])), name))
             places.clear()
 
     for i, text in enumerate(texts):

@@ -98,6 +98,11 @@ def test_spans_of_texts(spark, model):
     assert table.filter("doc_id < 0").select(nothing(table["text"])).collect() == []
 
 
+def test_spans_begin_with_a_whole_number():
+    text = "host 23[.]137 is 5+1 262"
+    assert [personal_data.with_first_number(text, at) for at in (0, 5, 6, 7, 18)] == [0, 5, 5, 5, 18]
+
+
 def test_windows_cover_every_trigger():
     rng = np.random.default_rng(4)
     for _ in range(300):
